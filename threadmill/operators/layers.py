@@ -120,11 +120,13 @@ def silver_layer(
     bronze: DataFrame,
     prefixes: Sequence[str] | DataFrame,
     strip_links: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Clean bronze rows: drop boilerplate comments, strip comment links, timestamp the post.
 
     ``prefixes`` is the welcome-prefix list, or a communities DataFrame when the list may be
-    too large to inline.  A row always stays, with or without comments.
+    too large to inline.  A row always stays, with or without comments.  ``carry`` names
+    extra columns passed through unchanged after the silver ones.
     """
     if isinstance(prefixes, DataFrame):
         inline = welcome_prefixes(prefixes)
@@ -145,7 +147,8 @@ def silver_layer(
         "post_body",
         strip_comment_links(comments, strip_links).alias("comments"),
         normalize_timestamp(F.col("created_utc")).alias("created"),
-    ).select(*SILVER.names)
+        *carry,
+    ).select(*SILVER.names, *carry)
 
 
 # ---- gold ------------------------------------------------------------------------------------
@@ -198,6 +201,7 @@ def gold_layer(
     comment_tokens: bool = True,
     pattern: str = tx.ASCII_WORD,
     words: Sequence[str] = tx.STOP_WORDS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Prepare silver rows for topic modeling.
 
@@ -221,4 +225,5 @@ def gold_layer(
         comments.alias("comments"),
         cleaned.alias("cleaned_post_body"),
         remove_stop_words(tokenize_body(cleaned, pattern), words).alias("cleaned_post_body_tokens"),
-    ).select(*GOLD.names)
+        *carry,
+    ).select(*GOLD.names, *carry)
