@@ -18,20 +18,29 @@ from threadmill.operators.ranking import top_n_within
 from threadmill.operators.threads import BOT_MARKER, distinct_comments
 
 
-def community_comments(post_comments: DataFrame, posts: DataFrame) -> DataFrame:
-    """Non-stub comments, one per comment_id, with their post's community_id."""
-    owners = latest_posts(posts).select("post_id", "community_id")
-    comments = distinct_comments(post_comments).where(~F.col("is_stub"))
+COMMENT_COLUMNS = ["post_id", "author", "body", "score", "created_utc", "is_stub"]
+
+
+def community_comments(
+    post_comments: DataFrame, posts: DataFrame, columns: list[str] | None = None
+) -> DataFrame:
+    """Non-stub comments, one per comment_id, with their post's community_id.
+
+    ``columns`` lists the comment columns a report needs; only those are scanned and shuffled.
+    """
+    owners = latest_posts(posts, ["community_id"]).select("post_id", "community_id")
+    wanted = ["post_id", "is_stub", *[c for c in (columns or COMMENT_COLUMNS) if c not in ("post_id", "is_stub")]]
+    comments = distinct_comments(post_comments, wanted).where(~F.col("is_stub"))
     return comments.join(owners, "post_id")
 
 
 def community_activity_daily(posts: DataFrame, post_comments: DataFrame) -> DataFrame:
-    latest = latest_posts(posts)
+    latest = latest_posts(posts, ["community_id", "created_utc", "score"])
     post_days = latest.groupBy("community_id", utc_day(F.col("created_utc")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_post_score")
     )
     comment_days = (
-        community_comments(post_comments, posts)
+        community_comments(post_comments, posts, ["author", "created_utc"])
         .groupBy("community_id", utc_day(F.col("created_utc")).alias("day"))
         .agg(F.count(F.lit(1)).alias("n_comments"), F.count_distinct("author").alias("n_commenters"))
     )
@@ -48,7 +57,7 @@ def community_activity_daily(posts: DataFrame, post_comments: DataFrame) -> Data
 
 def bot_comment_share(posts: DataFrame, post_comments: DataFrame, marker: str = BOT_MARKER) -> DataFrame:
     author = F.col("author")
-    counts = community_comments(post_comments, posts).groupBy("community_id").agg(
+    counts = community_comments(post_comments, posts, ["author"]).groupBy("community_id").agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.count(F.when(author.isNull(), 1)).alias("n_authorless"),
         F.count(F.when(F.lower(author).contains(marker), 1)).alias("n_bot"),
@@ -65,7 +74,7 @@ def boilerplate_comment_share(
 ) -> DataFrame:
     """Welcome comments the exact-prefix rule removes, and near variants it misses."""
     with_prefix = communities.where(F.col("welcome_prefix").isNotNull()).select("community_id", "welcome_prefix")
-    comments = community_comments(post_comments, posts).where(F.col("body").isNotNull())
+    comments = community_comments(post_comments, posts, ["body"]).where(F.col("body").isNotNull())
     joined = comments.join(with_prefix, "community_id")
     body, prefix = F.col("body"), F.col("welcome_prefix")
     exact = body.startswith(prefix)
@@ -86,7 +95,7 @@ def boilerplate_comment_share(
 def deleted_content_rate(posts: DataFrame, post_comments: DataFrame) -> DataFrame:
     body = F.col("body")
     counts = (
-        community_comments(post_comments, posts)
+        community_comments(post_comments, posts, ["author", "body", "created_utc"])
         .groupBy("community_id", utc_month(F.col("created_utc")).alias("month"))
         .agg(
             F.count(F.lit(1)).alias("n_comments"),
@@ -99,13 +108,15 @@ def deleted_content_rate(posts: DataFrame, post_comments: DataFrame) -> DataFram
 
 
 def top_posts_per_community_day(posts: DataFrame, n: int = 3) -> DataFrame:
-    latest = latest_posts(posts).withColumn("day", utc_day(F.col("created_utc")))
+    latest = latest_posts(posts, ["community_id", "created_utc", "score", "title"]).withColumn(
+        "day", utc_day(F.col("created_utc"))
+    )
     top = top_n_within(latest, ["community_id", "day"], [F.desc("score"), F.asc("post_id")], n)
     return top.select("community_id", "day", F.col("rank").cast("int").alias("rank"), "post_id", "score", "title")
 
 
 def hourly_posting_profile(posts: DataFrame) -> DataFrame:
-    latest = latest_posts(posts)
+    latest = latest_posts(posts, ["community_id", "created_utc"])
     counts = latest.groupBy(
         "community_id",
         iso_weekday(utc_day(F.col("created_utc"))).alias("dow"),
@@ -129,7 +140,7 @@ def score_bucket(score):
 
 
 def comment_score_histogram(posts: DataFrame, post_comments: DataFrame) -> DataFrame:
-    comments = community_comments(post_comments, posts).where(F.col("score").isNotNull())
+    comments = community_comments(post_comments, posts, ["score"]).where(F.col("score").isNotNull())
     return comments.groupBy("community_id", score_bucket(F.col("score")).alias("bucket")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -137,9 +148,11 @@ def comment_score_histogram(posts: DataFrame, post_comments: DataFrame) -> DataF
 
 def reply_latency_quantiles(posts: DataFrame, post_comments: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p90/p99 of time to first reply; rank error about 1/accuracy."""
-    latest = latest_posts(posts).select("post_id", "community_id", F.col("created_utc").alias("_posted"))
+    latest = latest_posts(posts, ["community_id", "created_utc"]).select(
+        "post_id", "community_id", F.col("created_utc").alias("_posted")
+    )
     first = (
-        distinct_comments(post_comments)
+        post_comments.select("post_id", "created_utc", "is_stub")
         .where(~F.col("is_stub") & F.col("created_utc").isNotNull())
         .groupBy("post_id")
         .agg(F.min("created_utc").alias("_first"))
@@ -157,7 +170,7 @@ def reply_latency_quantiles(posts: DataFrame, post_comments: DataFrame, accuracy
 
 def approx_distinct_authors(posts: DataFrame, post_comments: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct commenting authors per community and month."""
-    comments = community_comments(post_comments, posts).where(F.col("author").isNotNull())
+    comments = community_comments(post_comments, posts, ["author", "created_utc"]).where(F.col("author").isNotNull())
     return comments.groupBy("community_id", utc_month(F.col("created_utc")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.approx_count_distinct("author", rsd).cast("long").alias("approx_authors"),
@@ -165,8 +178,8 @@ def approx_distinct_authors(posts: DataFrame, post_comments: DataFrame, rsd: flo
 
 
 def reported_vs_landed_comments(posts: DataFrame, post_comments: DataFrame) -> DataFrame:
-    latest = latest_posts(posts).select("post_id", F.col("num_comments").alias("reported"))
-    landed = distinct_comments(post_comments).groupBy("post_id").agg(
+    latest = latest_posts(posts, ["num_comments"]).select("post_id", F.col("num_comments").alias("reported"))
+    landed = distinct_comments(post_comments, ["post_id", "is_stub"]).groupBy("post_id").agg(
         F.count(F.when(~F.col("is_stub"), 1)).alias("landed"),
         F.count(F.when(F.col("is_stub"), 1)).alias("stubs"),
     )
@@ -182,7 +195,7 @@ def reported_vs_landed_comments(posts: DataFrame, post_comments: DataFrame) -> D
 
 
 def link_hosts_in_comments(posts: DataFrame, post_comments: DataFrame) -> DataFrame:
-    comments = community_comments(post_comments, posts).where(F.col("body").isNotNull())
+    comments = community_comments(post_comments, posts, ["body"]).where(F.col("body").isNotNull())
     links = comments.select(
         "community_id", "comment_id", F.explode(tx.link_hosts(F.lower(F.col("body")))).alias("host")
     )

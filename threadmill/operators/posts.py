@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from threadmill.operators.ranking import top_n_within
 
 
-def latest_post_versions(posts: DataFrame) -> DataFrame:
+def latest_post_versions(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per post_id: its latest retrieval, plus how often it was retrieved.
 
-    Rows equal in (post_id, retrieved_at) are copies and count once.  Built as one hash
-    aggregation with map-side combining, so a post retrieved many times costs no more.
+    Rows equal in (post_id, retrieved_at) are copies and count once.  One aggregation with
+    map-side combining, so a post retrieved many times costs no more.  ``columns`` limits
+    the carried columns to what the caller needs, so unused ones (such as a long
+    ``selftext``) are neither scanned nor shuffled.
     """
+    if columns is not None:
+        posts = posts.select("post_id", "retrieved_at", *[c for c in columns if c not in ("post_id", "retrieved_at")])
     cols = [c for c in posts.columns if c != "post_id"]
     latest = posts.groupBy("post_id").agg(
         F.max_by(F.struct(*cols), F.col("retrieved_at")).alias("_row"),
@@ -25,9 +29,13 @@ def latest_post_versions(posts: DataFrame) -> DataFrame:
     return latest.select("post_id", "_row.*", "n_retrievals", "first_retrieved_at")
 
 
-def latest_posts(posts: DataFrame) -> DataFrame:
-    """Latest retrieval of each post, with the post columns only."""
-    return latest_post_versions(posts).drop("n_retrievals", "first_retrieved_at")
+def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Latest retrieval of each post (optionally only ``columns``), without retrieval counts."""
+    if columns is not None:
+        posts = posts.select("post_id", "retrieved_at", *[c for c in columns if c not in ("post_id", "retrieved_at")])
+    cols = [c for c in posts.columns if c != "post_id"]
+    latest = posts.groupBy("post_id").agg(F.max_by(F.struct(*cols), F.col("retrieved_at")).alias("_row"))
+    return latest.select("post_id", "_row.*")
 
 
 def scan_posts(posts: DataFrame, communities: DataFrame, names: Iterable[str]) -> DataFrame:

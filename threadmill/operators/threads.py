@@ -10,6 +10,7 @@ recursive query.  Each round is cut from the previous one's lineage with a check
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,15 @@ BOT_MARKER = "bot"
 _RESOLVED, _PENDING, _UNREACHABLE = "resolved", "pending", "unreachable"
 
 
-def distinct_comments(post_comments: DataFrame) -> DataFrame:
-    """One row per comment_id (rows equal in comment_id are copies)."""
-    return post_comments.dropDuplicates(["comment_id"])
+def distinct_comments(post_comments: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per comment_id.
+
+    Rows equal in comment_id are exact copies, so a hash ``distinct`` over the needed
+    ``columns`` (comment_id among them) removes them without a sort-based aggregation.
+    """
+    if columns is not None:
+        post_comments = post_comments.select("comment_id", *[c for c in columns if c != "comment_id"])
+    return post_comments.distinct()
 
 
 def drop_comment_stubs(comments: DataFrame) -> DataFrame:
@@ -103,8 +110,10 @@ def resolve_comment_tree(comments: DataFrame) -> DataFrame:
     when every parent up to the post is landed, non-stub and in the same post.  Parent
     cycles, should the data hold any, end unreachable.
     """
-    nodes = distinct_comments(comments).where(~F.col("is_stub")).select(
-        "comment_id", "post_id", "parent_id", "position"
+    nodes = (
+        distinct_comments(comments, ["post_id", "parent_id", "position", "is_stub"])
+        .where(~F.col("is_stub"))
+        .select("comment_id", "post_id", "parent_id", "position")
     )
     state = cut_lineage(_initial_state(nodes))
     n_nodes = state.count()
@@ -144,7 +153,7 @@ def kept_thread_comments(comments: DataFrame, marker: str = BOT_MARKER) -> DataF
     Filtering comes after flattening, so a person's reply to a bot stays.
     """
     flat = flatten_comment_tree(comments)
-    details = distinct_comments(comments).select("comment_id", "author", "body", "score", "created_utc")
+    details = distinct_comments(comments, ["author", "body", "score", "created_utc"])
     return flat.join(details, "comment_id").where(kept_author(F.col("author"), marker))
 
 
@@ -169,7 +178,7 @@ def nest_comments(post_ids: DataFrame, kept: DataFrame) -> DataFrame:
 
 def thread_stats_per_post(post_comments: DataFrame) -> DataFrame:
     """Per post of the comment table: size, placeholders, top level, depth, reach, authors."""
-    comments = distinct_comments(post_comments)
+    comments = distinct_comments(post_comments, ["post_id", "parent_id", "position", "author", "is_stub"])
     real = ~F.col("is_stub")
     sizes = comments.groupBy("post_id").agg(
         F.count(F.when(real, 1)).alias("n_comments"),
@@ -194,8 +203,8 @@ def thread_stats_per_post(post_comments: DataFrame) -> DataFrame:
 
 def orphan_comments(post_comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Comments whose parent comment was never landed, flagged by whether their post was."""
-    comments = distinct_comments(post_comments)
-    ids = comments.select(F.col("comment_id").alias("parent_id"))
+    comments = distinct_comments(post_comments, ["post_id", "parent_id"])
+    ids = post_comments.select(F.col("comment_id").alias("parent_id")).distinct()
     orphans = comments.where(F.col("parent_id").isNotNull()).join(ids, "parent_id", "left_anti")
     landed = posts.select("post_id").distinct().withColumn("post_landed", F.lit(True))
     return orphans.join(landed, "post_id", "left").select(

@@ -21,7 +21,7 @@ from threadmill.operators.threads import distinct_comments, kept_author
 
 def post_tokens(posts: DataFrame, pattern: str = tx.ASCII_WORD) -> DataFrame:
     """Latest retrieval of each post with its body's content tokens."""
-    return latest_posts(posts).select(
+    return latest_posts(posts, ["community_id", "created_utc", "selftext"]).select(
         "post_id", "community_id", "created_utc", tx.content_tokens(F.col("selftext"), pattern).alias("tokens")
     )
 
@@ -87,7 +87,9 @@ def kept_comment_tokens(post_comments: DataFrame, prefixes: Sequence[str]) -> Da
 
     One row per comment_id: non-stub, with a non-bot author, not opening with a welcome prefix.
     """
-    comments = distinct_comments(post_comments).where(~F.col("is_stub") & kept_author(F.col("author")))
+    comments = distinct_comments(post_comments, ["post_id", "author", "body", "is_stub"]).where(
+        ~F.col("is_stub") & kept_author(F.col("author"))
+    )
     if prefixes:
         opens = F.exists(F.array(*[F.lit(p) for p in prefixes]), lambda p: F.col("body").startswith(p))
         comments = comments.where(~F.coalesce(opens, F.lit(False)))

@@ -197,25 +197,26 @@ def latest_post_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_new(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    new = posts.listing_new(posts.latest_posts(t.posts), t.communities, 5)
+    new = posts.listing_new(posts.latest_posts(t.posts, ["community_id", "created_utc"]), t.communities, 5)
     return new.select("community_id", F.col("rank").cast("int").alias("rank"), "post_id", "category", "created_utc")
 
 
 def listing_hot(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    hot = posts.listing_hot(posts.latest_posts(t.posts), t.communities, 5)
+    hot = posts.listing_hot(posts.latest_posts(t.posts, ["community_id", "score"]), t.communities, 5)
     return hot.select("community_id", F.col("rank").cast("int").alias("rank"), "post_id", "category", "score")
 
 
 def listing_union(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    latest = posts.latest_posts(t.posts)
+    latest = posts.latest_posts(t.posts, ["community_id", "created_utc", "score"])
     u = posts.listing_union(posts.listing_new(latest, t.communities, 5), posts.listing_hot(latest, t.communities, 5))
     return u.select("community_id", "seq", "category", F.col("rank").cast("int").alias("rank"), "post_id")
 
 
 def project_posts(spark: SparkSession, root: str) -> DataFrame:
-    return posts.project_posts(posts.latest_posts(_t(spark, root).posts), "new")
+    cols = ["title", "score", "url", "created_utc", "selftext"]
+    return posts.project_posts(posts.latest_posts(_t(spark, root).posts, cols), "new")
 
 
 def extract_listing_messages(spark: SparkSession, root: str) -> DataFrame:

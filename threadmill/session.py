@@ -34,7 +34,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/threadmill/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as a reliable checkpoint so later plans do not recompute it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
+
+    Later plans start from the written table, so an iterative job's plan does not grow with
+    its rounds, and a lost executor costs a re-read rather than a recomputation.  Unlike
+    ``DataFrame.checkpoint`` on an unpersisted frame, the rows are computed only once.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
