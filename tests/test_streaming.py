@@ -78,7 +78,7 @@ def test_windowed_message_counts_equal_batch_counts(spark):
     got = stream_jobs.stream_message_counts_windowed(spark, root)
     t = ForumTables(spark, root)
     judged = messages.validation_report(t.topic_messages).join(
-        messages.distinct_records(t.topic_messages).select("partition", "offset", "timestamp"), ["partition", "offset"]
+        messages.distinct_records(t.topic_messages, ("timestamp",)).select("partition", "offset", "timestamp"), ["partition", "offset"]
     )
     expected = judged.groupBy(F.window("timestamp", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_records"),

@@ -21,9 +21,14 @@ def value_text(value):
     return F.make_valid_utf8(value.cast("string"))
 
 
-def distinct_records(topic: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): a record delivered twice counts once."""
-    return topic.dropDuplicates(RECORD_KEY)
+def distinct_records(topic: DataFrame, columns: tuple[str, ...] = ("value",)) -> DataFrame:
+    """One row per (topic, partition, offset) with ``columns``: a record delivered twice
+    counts once.
+
+    A repeated delivery is an exact copy of the first, so a hash ``distinct`` over the
+    needed columns removes it (a sort-based first-row aggregation would sort every record).
+    """
+    return topic.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY]).distinct()
 
 
 def assign_row_id(records: DataFrame) -> DataFrame:
@@ -117,7 +122,7 @@ def message_reject_report(records: DataFrame) -> DataFrame:
 
 def repeated_observations(records: DataFrame) -> DataFrame:
     """Records observing the same post (url, created_utc), with how its score moved."""
-    decoded = decode_messages(distinct_records(records), keep=["timestamp"])
+    decoded = decode_messages(distinct_records(records, ("value", "timestamp")), keep=["timestamp"])
     obs = decoded.where(F.col("url").isNotNull() & F.col("created_utc").isNotNull())
     return obs.groupBy("url", "created_utc").agg(
         F.count(F.lit(1)).alias("n_records"),

@@ -56,7 +56,7 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_row_id(spark: SparkSession, root: str) -> DataFrame:
-    recs = messages.distinct_records(_t(spark, root).topic_messages)
+    recs = messages.distinct_records(_t(spark, root).topic_messages, ())
     return messages.assign_row_id(recs).select("topic", "partition", "offset", "id")
 
 
