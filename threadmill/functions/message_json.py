@@ -7,11 +7,15 @@ Two readers share one parse (``try_parse_json``):
 * the strict validator of the post model: every field present and well typed, integers may
   come as ``12.0`` or ``"12"``, times as numbers or numeric text, one bad comment rejects the
   whole post.  It yields the first failing field, a reason and the normalized values.
+
+Array lambdas are evaluated without common-subexpression elimination, so comment fields are
+extracted and typed once per element by chained ``transform`` steps, each building on the
+struct the previous one produced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.schemas import MESSAGE_FIELDS
@@ -20,7 +24,7 @@ INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 _INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_STRING_FIELDS = ("category", "title", "url", "post_body")
+_COMMENT_KEYS = (("body", "b"), ("score", "s"), ("created_utc", "c"))
 
 
 def parse(text: Column) -> Column:
@@ -38,9 +42,19 @@ def _type(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True for a variant holding a JSON object (walks the value to name its type)."""
     return F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
 
 
+def text_is_object(text: Column, v: Column) -> Column:
+    """True when ``text`` parsed (``v`` is its parse) and is a JSON object.
+
+    A JSON document is an object exactly when its first non-blank character is '{'; this
+    avoids walking a large message just to learn its type.
+    """
+    return F.coalesce(v.isNotNull() & (F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1) == "{"), F.lit(False))
+
+
 def _is_int(t: Column) -> Column:
     return t.isin(_INT_TYPES)
 
@@ -49,78 +63,27 @@ def _is_number(t: Column) -> Column:
     return _is_int(t) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
 
-# ---- lenient decoding ------------------------------------------------------------------------
+# ---- field rules, given a field's variant and its type name ------------------------------------
 
 
-def lenient_string(x: Column) -> Column:
-    t = _type(x)
+def lenient_string(x: Column, t: Column) -> Column:
     return F.when(t == "STRING", F.variant_get(x, "$", "string")).when(_is_number(t), F.to_json(x))
 
 
-def lenient_int(x: Column) -> Column:
-    return F.when(_is_int(_type(x)), F.try_variant_get(x, "$", "int"))
-
-
-def lenient_double(x: Column) -> Column:
-    return F.when(_is_number(_type(x)), F.try_variant_get(x, "$", "double"))
-
-
-def _list(x: Column) -> Column:
-    return F.try_variant_get(x, "$", "array<variant>")
-
-
-def lenient_comment(e: Column) -> Column:
-    return F.when(
-        is_object(e),
-        F.struct(
-            lenient_string(_get(e, "body")).alias("body"),
-            lenient_int(_get(e, "score")).alias("score"),
-            lenient_double(_get(e, "created_utc")).alias("created_utc"),
-        ),
-    )
-
-
-def lenient_comments(x: Column) -> Column:
-    return F.transform(_list(x), lenient_comment)
-
-
-def decode_fields(v: Column) -> list[Column]:
-    """The seven message fields of a parsed value, each null unless its JSON type fits.
-
-    A value that is not a JSON object gives all seven null.
-    """
-    obj = is_object(v)
-    rules = {
-        "category": lenient_string,
-        "title": lenient_string,
-        "score": lenient_int,
-        "url": lenient_string,
-        "created_utc": lenient_double,
-        "post_body": lenient_string,
-        "comments": lenient_comments,
-    }
-    return [F.when(obj, rules[name](_get(v, name))).alias(name) for name in MESSAGE_FIELDS]
-
-
-def decode_comment_list(text: Column) -> Column:
-    """Stored comment JSON text to ``array<struct<body, score, created_utc>>``.
-
-    Null, or text that is not a JSON array, gives null; a missing key or a value of another
-    type gives null for that field; extra keys are ignored; order is kept.
-    """
-    return lenient_comments(parse(text))
+def lenient_int(x: Column, t: Column) -> Column:
+    return F.when(_is_int(t), F.try_variant_get(x, "$", "int"))
 
 
-# ---- strict validation -----------------------------------------------------------------------
+def lenient_double(x: Column, t: Column) -> Column:
+    return F.when(_is_number(t), F.try_variant_get(x, "$", "double"))
 
 
-def _strict_string(x: Column) -> tuple[Column, Column]:
-    ok = F.coalesce(_type(x) == "STRING", F.lit(False))
+def strict_string(x: Column, t: Column) -> tuple[Column, Column]:
+    ok = F.coalesce(t == "STRING", F.lit(False))
     return ok, F.when(ok, F.variant_get(x, "$", "string"))
 
 
-def _strict_int(x: Column) -> tuple[Column, Column]:
-    t = _type(x)
+def strict_int(x: Column, t: Column) -> tuple[Column, Column]:
     text = F.trim(F.try_variant_get(x, "$", "string"))
     number = F.when(_is_number(t), F.try_variant_get(x, "$", "decimal(38,18)"))
     from_text = F.when((t == "STRING") & text.rlike(_INTEGER_TEXT), text.try_cast("decimal(38,0)"))
@@ -131,8 +94,7 @@ def _strict_int(x: Column) -> tuple[Column, Column]:
     return ok, F.when(ok, cand.cast("int"))
 
 
-def _strict_double(x: Column) -> tuple[Column, Column]:
-    t = _type(x)
+def strict_double(x: Column, t: Column) -> tuple[Column, Column]:
     text = F.trim(F.try_variant_get(x, "$", "string"))
     number = F.when(_is_number(t), F.try_variant_get(x, "$", "double"))
     from_text = F.when((t == "STRING") & text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
@@ -141,30 +103,93 @@ def _strict_double(x: Column) -> tuple[Column, Column]:
     return ok, F.when(ok, cand)
 
 
-def _strict_comment(e: Column) -> tuple[Column, Column]:
-    body_ok, body = _strict_string(_get(e, "body"))
-    score_ok, score = _strict_int(_get(e, "score"))
-    time_ok, created = _strict_double(_get(e, "created_utc"))
-    ok = is_object(e) & body_ok & score_ok & time_ok
-    value = F.struct(body.alias("body"), score.alias("score"), created.alias("created_utc"))
-    return ok, value
+# ---- comment lists -----------------------------------------------------------------------------
 
 
-def _strict_comments(x: Column) -> tuple[Column, Column]:
-    items = _list(x)
-    all_ok = F.forall(items, lambda e: _strict_comment(e)[0])
-    ok = F.coalesce(items.isNotNull() & all_ok, F.lit(False))
-    return ok, F.when(ok, F.transform(items, lambda e: _strict_comment(e)[1]))
+def _list(x: Column) -> Column:
+    return F.try_variant_get(x, "$", "array<variant>")
+
+
+def typed_comments(items: Column) -> Column:
+    """Each element as struct(obj, b, bt, s, st, c, ct): field variants and type names, once."""
+    parts = F.transform(
+        items,
+        lambda e: F.struct(is_object(e).alias("obj"), *[_get(e, key).alias(short) for key, short in _COMMENT_KEYS]),
+    )
+    return F.transform(
+        parts,
+        lambda r: F.struct(
+            r["obj"].alias("obj"),
+            *[col for _, short in _COMMENT_KEYS for col in (r[short].alias(short), _type(r[short]).alias(short + "t"))],
+        ),
+    )
+
+
+def lenient_comments(x: Column) -> Column:
+    return F.transform(
+        typed_comments(_list(x)),
+        lambda r: F.when(
+            r["obj"],
+            F.struct(
+                lenient_string(r["b"], r["bt"]).alias("body"),
+                lenient_int(r["s"], r["st"]).alias("score"),
+                lenient_double(r["c"], r["ct"]).alias("created_utc"),
+            ),
+        ),
+    )
+
+
+def judged_comments(x: Column) -> Column:
+    """The list under ``x`` judged element by element: struct(ok, body, score, created_utc)."""
+
+    def judge(r):
+        body_ok, body = strict_string(r["b"], r["bt"])
+        score_ok, score = strict_int(r["s"], r["st"])
+        time_ok, created = strict_double(r["c"], r["ct"])
+        return F.struct(
+            (r["obj"] & body_ok & score_ok & time_ok).alias("ok"),
+            body.alias("body"),
+            score.alias("score"),
+            created.alias("created_utc"),
+        )
+
+    return F.transform(typed_comments(_list(x)), judge)
+
+
+# ---- whole messages ----------------------------------------------------------------------------
+
+
+def decode_fields(v: Column, obj: Column) -> list[Column]:
+    """The seven message fields of a parsed value, each null unless its JSON type fits.
+
+    ``obj`` tells whether the value is a JSON object; if not, all seven are null.
+    """
+    scalar = {"category": lenient_string, "title": lenient_string, "score": lenient_int, "url": lenient_string,
+              "created_utc": lenient_double, "post_body": lenient_string}
+    out = []
+    for name in MESSAGE_FIELDS:
+        x = _get(v, name)
+        value = lenient_comments(x) if name == "comments" else scalar[name](x, _type(x))
+        out.append(F.when(obj, value).alias(name))
+    return out
+
+
+def decode_comment_list(text: Column) -> Column:
+    """Stored comment JSON text to ``array<struct<body, score, created_utc>>``.
+
+    Null, or text that is not a JSON array, gives null; a missing key or a value of another
+    type gives null for that field; extra keys are ignored; order is kept.
+    """
+    return lenient_comments(parse(text))
 
 
 _STRICT = {
-    "category": _strict_string,
-    "title": _strict_string,
-    "score": _strict_int,
-    "url": _strict_string,
-    "created_utc": _strict_double,
-    "post_body": _strict_string,
-    "comments": _strict_comments,
+    "category": strict_string,
+    "title": strict_string,
+    "score": strict_int,
+    "url": strict_string,
+    "created_utc": strict_double,
+    "post_body": strict_string,
 }
 
 _WANTED = {
@@ -178,15 +203,27 @@ _WANTED = {
 }
 
 
-def validation(v: Column) -> Column:
+def validation(v: Column, obj: Column, judged: Column) -> Column:
     """Validate a parsed value against the post model.
 
-    Returns ``struct<valid, failed_field, reason, message>`` where ``message`` holds the
-    normalized seven fields of a valid post (null otherwise).  ``failed_field`` is 'value'
-    when the value is not a JSON object, else the first failing field in schema order.
+    ``obj`` tells whether the value is a JSON object and ``judged`` is
+    ``judged_comments`` of its comments, computed once beforehand.  Returns
+    ``struct<valid, failed_field, reason, message>`` where ``message`` holds the normalized
+    seven fields of a valid post.  ``failed_field`` is 'value' when the value is not a JSON
+    object, else the first failing field in schema order.
     """
-    obj = is_object(v)
-    checks = {name: _STRICT[name](_get(v, name)) for name in MESSAGE_FIELDS}
+    checks = {}
+    for name in MESSAGE_FIELDS:
+        if name == "comments":
+            ok = F.coalesce(judged.isNotNull() & F.forall(judged, lambda c: c["ok"]), F.lit(False))
+            value = F.transform(
+                judged,
+                lambda c: F.struct(c["body"].alias("body"), c["score"].alias("score"), c["created_utc"].alias("created_utc")),
+            )
+            checks[name] = (ok, F.when(ok, value))
+        else:
+            x = _get(v, name)
+            checks[name] = _STRICT[name](x, _type(x))
     failed = F.when(~obj, F.lit("value"))
     reason = F.when(
         ~obj,
@@ -205,3 +242,15 @@ def validation(v: Column) -> Column:
     return F.struct(
         valid.alias("valid"), failed.alias("failed_field"), reason.alias("reason"), message.alias("message")
     )
+
+
+def with_validation(df: DataFrame, text: str, out: str = "_check") -> DataFrame:
+    """Add column ``out`` = validation of the JSON text in column ``text``.
+
+    The parse and the judged comment list are projected first, so neither is computed twice.
+    """
+    parsed = df.withColumn("_v", parse(F.col(text)))
+    parsed = parsed.withColumn("_obj", text_is_object(F.col(text), F.col("_v")))
+    parsed = parsed.withColumn("_judged", judged_comments(_get(F.col("_v"), "comments")))
+    checked = parsed.withColumn(out, validation(F.col("_v"), F.col("_obj"), F.col("_judged")))
+    return checked.drop("_v", "_obj", "_judged")

@@ -37,10 +37,11 @@ def assign_row_id(records: DataFrame) -> DataFrame:
 
 
 def with_parsed_value(records: DataFrame) -> DataFrame:
-    """Add ``value_text`` and its parse ``_v`` (variant; null when not JSON)."""
-    return records.withColumn("value_text", value_text(F.col("value"))).withColumn(
+    """Add ``value_text``, its parse ``_v`` (variant; null when not JSON) and ``_obj``."""
+    parsed = records.withColumn("value_text", value_text(F.col("value"))).withColumn(
         "_v", mj.parse(F.col("value_text"))
     )
+    return parsed.withColumn("_obj", mj.text_is_object(F.col("value_text"), F.col("_v")))
 
 
 def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFr
     """
     keep = ["partition", "offset"] if keep is None else keep
     parsed = with_parsed_value(records)
-    return parsed.select(*keep, *mj.decode_fields(F.col("_v")))
+    return parsed.select(*keep, *mj.decode_fields(F.col("_v"), F.col("_obj")))
 
 
 def validate_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -61,8 +62,8 @@ def validate_messages(records: DataFrame, keep: list[str] | None = None) -> Data
     normalized post struct of a valid record.  Valid plus rejected rows equal the input.
     """
     keep = list(records.columns) if keep is None else keep
-    parsed = with_parsed_value(records)
-    judged = parsed.select(*keep, "value_text", mj.validation(F.col("_v")).alias("_check"))
+    texts = records.select(*keep, value_text(F.col("value")).alias("value_text"))
+    judged = mj.with_validation(texts, "value_text")
     return judged.select(
         *keep,
         "value_text",
@@ -107,7 +108,7 @@ def encode_messages(records: DataFrame) -> DataFrame:
 def malformed_message_rows(records: DataFrame) -> DataFrame:
     """Records whose value is null, empty, not JSON or not a JSON object, with their layer id."""
     parsed = with_parsed_value(assign_row_id(distinct_records(records)))
-    return parsed.where(~mj.is_object(F.col("_v"))).select("partition", "offset", "id", "value_text")
+    return parsed.where(~F.col("_obj")).select("partition", "offset", "id", "value_text")
 
 
 def message_reject_report(records: DataFrame) -> DataFrame:
