@@ -108,3 +108,16 @@ def test_comment_json_round_trip(spark):
     assert [tuple(c) for c in back] == comments
     empty = bronze_rows(spark, []).select(layers.comments_to_json(F.col("comments"))).first()[0]
     assert empty == "[]"
+
+
+def test_comment_words_join_path_equals_inline_path(spark, monkeypatch):
+    from tests import oracle
+    from threadmill.operators import tokens
+    from threadmill.sources.landed import ForumTables
+
+    t = ForumTables(spark, oracle.data_root("odd"))
+    inline = tokens.comment_token_frequencies(t.post_comments, layers.welcome_prefixes(t.communities))
+    monkeypatch.setattr(layers, "INLINE_PREFIX_LIMIT", 0)
+    monkeypatch.setattr(tokens, "welcome_prefixes", lambda c: layers.welcome_prefixes(c, 0))
+    joined = tokens.comment_token_frequencies(t.post_comments, t.communities)
+    assert oracle.normalized(inline.collect()) == oracle.normalized(joined.collect())

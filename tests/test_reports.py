@@ -85,3 +85,14 @@ def test_publish_reads_back_one_record_per_message(spark):
     assert published.count() == n
     assert published.select("partition", "offset").distinct().count() == n
     assert published.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_extract_entry_point_publishes_and_logs_rejects(spark, scratch):
+    root = oracle.data_root("sf0.001")
+    extract.main(
+        ["--tables", root, "--topic", "forum-posts", "--sink-format", "parquet", "--sink-path", f"{scratch}/topic",
+         "--rejects", f"{scratch}/rejects"]
+    )
+    published = spark.read.parquet(f"{scratch}/topic")
+    assert published.count() == jobs.extract_listing_messages(spark, root).count()
+    assert published.select("partition", "offset").distinct().count() == published.count()

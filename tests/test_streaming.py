@@ -137,3 +137,21 @@ def test_snapshot_stream_publishes_listed_posts(spark):
     assert got.count() <= listed.count()
     assert got.count() == got.select("poll_id", "listing", "rank").distinct().count()
     assert got.join(listed, ["poll_id", "listing", "rank", "post_id"], "left_anti").count() == 0
+
+
+def test_layer_stream_entry_point_with_flat_comments(spark, scratch):
+    from threadmill.streaming import layers as stream_layers
+
+    root = oracle.data_root("sf0.001")
+    ForumTables(spark, root).topic_messages.write.parquet(f"{scratch}/in")
+    stream_layers.main(
+        [
+            "--source", "parquet", "--path", f"{scratch}/in", "--communities", root,
+            "--out", f"{scratch}/tables", "--checkpoint", f"{scratch}/ckpt", "--flat-comments", "--available-now",
+        ]
+    )
+    bronze = read_resolved(spark, f"{scratch}/tables/bronze")
+    assert dict(bronze.dtypes)["comments"] == "string"
+    assert bronze.count() == messages.distinct_records(ForumTables(spark, root).topic_messages).count()
+    gold = read_resolved(spark, f"{scratch}/tables/gold")
+    assert dict(gold.dtypes)["comments"] == "string"

@@ -75,20 +75,28 @@ def drop_boilerplate(comments: Column, prefixes: Sequence[str]) -> Column:
     return F.filter(comments, keep)
 
 
+def rows_opening_with_prefix(rows: DataFrame, key: Sequence[str], text: str, prefixes: DataFrame) -> DataFrame:
+    """The ``key`` columns of rows whose ``text`` starts with any ``welcome_prefix``.
+
+    An equi-join on the text's head for every prefix length that occurs, so no row is
+    compared with every prefix.  The distinct lengths are few (bounded by the longest prefix).
+    """
+    lengths = sorted(r[0] for r in prefixes.select(F.length("welcome_prefix")).distinct().collect())
+    heads = F.array(*[F.substring(text, 1, n) for n in lengths]) if lengths else F.array().cast("array<string>")
+    candidates = rows.where(F.col(text).isNotNull()).select(*key, F.explode(heads).alias("_head"))
+    table = prefixes.select(F.col("welcome_prefix").alias("_head")).distinct()
+    return candidates.join(table, "_head", "left_semi").select(*key).distinct()
+
+
 def drop_boilerplate_by_join(rows: DataFrame, prefixes: DataFrame, key: str = "id") -> DataFrame:
     """``drop_boilerplate`` for an unbounded prefix table: an equi-join on body prefixes.
 
     Each comment is matched against the prefixes of every length that occurs in the prefix
     table, so the join stays an equi-join and no comment is compared with every prefix.
     """
-    lengths = [r[0] for r in prefixes.select(F.length("welcome_prefix")).distinct().collect()]
     exploded = rows.select(key, F.posexplode_outer("comments").alias("_pos", "_c"))
-    candidates = exploded.where(F.col("_c").isNotNull()).select(
-        key, "_pos", F.explode(F.array(*[F.substring("_c.body", 1, n) for n in lengths] or [F.lit(None)])).alias("_head")
-    )
-    hits = candidates.join(
-        prefixes.select(F.col("welcome_prefix").alias("_head")).distinct(), "_head", "left_semi"
-    ).select(key, "_pos").distinct()
+    bodies = exploded.select(key, "_pos", F.col("_c.body").alias("_body"))
+    hits = rows_opening_with_prefix(bodies, [key, "_pos"], "_body", prefixes)
     kept = (
         exploded.where(F.col("_c.body").isNotNull())
         .join(hits, [key, "_pos"], "left_anti")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import text as tx
 from threadmill.functions.time import utc_week_start
+from threadmill.operators.layers import rows_opening_with_prefix, welcome_prefixes
 from threadmill.operators.posts import latest_posts
 from threadmill.operators.ranking import global_row_number, top_n_within
 from threadmill.operators.threads import distinct_comments, kept_author
@@ -82,21 +83,32 @@ def top_tokens_per_community_week(posts: DataFrame, n: int = 10) -> DataFrame:
     return top.select("community_id", "week_start", F.col("rank").cast("int").alias("rank"), "token", "n")
 
 
-def kept_comment_tokens(post_comments: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+def kept_comment_tokens(post_comments: DataFrame, prefixes: Sequence[str] | DataFrame) -> DataFrame:
     """Content tokens of the comments extraction keeps and silver does not drop.
 
-    One row per comment_id: non-stub, with a non-bot author, not opening with a welcome prefix.
+    One row per comment_id: non-stub, with a non-bot author, not opening with a welcome
+    prefix.  ``prefixes`` is the prefix list, or a communities table when the list may be
+    too large to inline (then matched by an equi-join on comment heads).
     """
     comments = distinct_comments(post_comments, ["post_id", "author", "body", "is_stub"]).where(
         ~F.col("is_stub") & kept_author(F.col("author"))
     )
+    if isinstance(prefixes, DataFrame):
+        inline = welcome_prefixes(prefixes)
+        if inline is None:
+            table = prefixes.where(F.col("welcome_prefix").isNotNull())
+            opening = rows_opening_with_prefix(comments, ["comment_id"], "body", table)
+            comments = comments.join(opening, "comment_id", "left_anti")
+            prefixes = []
+        else:
+            prefixes = inline
     if prefixes:
         opens = F.exists(F.array(*[F.lit(p) for p in prefixes]), lambda p: F.col("body").startswith(p))
         comments = comments.where(~F.coalesce(opens, F.lit(False)))
     return comments.select("comment_id", "post_id", tx.comment_tokens(F.col("body")).alias("tokens"))
 
 
-def comment_token_frequencies(post_comments: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+def comment_token_frequencies(post_comments: DataFrame, prefixes: Sequence[str] | DataFrame) -> DataFrame:
     per_comment = (
         kept_comment_tokens(post_comments, prefixes)
         .select("comment_id", "post_id", F.explode("tokens").alias("token"))
@@ -110,7 +122,7 @@ def comment_token_frequencies(post_comments: DataFrame, prefixes: Sequence[str])
     )
 
 
-def approx_top_tokens(post_comments: DataFrame, prefixes: Sequence[str], k: int = 100) -> DataFrame:
+def approx_top_tokens(post_comments: DataFrame, prefixes: Sequence[str] | DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent comment words.
 
     Counts come from an exact map-side-combined aggregation, which is within any error bound

@@ -22,11 +22,6 @@ def _t(spark: SparkSession, root: str) -> ForumTables:
     return ForumTables(spark, root)
 
 
-def _prefixes(t: ForumTables) -> list[str]:
-    found = layers.welcome_prefixes(t.communities)
-    if found is None:
-        raise ValueError("too many welcome prefixes to inline; use silver_layer with the communities table")
-    return found
 
 
 # ---- messages and layers ---------------------------------------------------------------------
@@ -67,7 +62,10 @@ def comments_to_json(spark: SparkSession, root: str) -> DataFrame:
 def drop_boilerplate_comments(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     b = layers.bronze_layer(t.topic_messages)
-    return b.select("id", layers.drop_boilerplate(F.col("comments"), _prefixes(t)).alias("comments"))
+    inline = layers.welcome_prefixes(t.communities)
+    if inline is None:
+        return layers.drop_boilerplate_by_join(b, t.communities.where("welcome_prefix is not null")).select("id", "comments")
+    return b.select("id", layers.drop_boilerplate(F.col("comments"), inline).alias("comments"))
 
 
 def strip_comment_links(spark: SparkSession, root: str) -> DataFrame:
@@ -351,12 +349,12 @@ def top_tokens_per_community_week(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_token_frequencies(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return tokens.comment_token_frequencies(t.post_comments, _prefixes(t))
+    return tokens.comment_token_frequencies(t.post_comments, t.communities)
 
 
 def approx_top_tokens(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return tokens.approx_top_tokens(t.post_comments, _prefixes(t), 100)
+    return tokens.approx_top_tokens(t.post_comments, t.communities, 100)
 
 
 def unicode_token_frequencies(spark: SparkSession, root: str) -> DataFrame:

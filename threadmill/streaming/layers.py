@@ -22,40 +22,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmill.operators.layers import bronze_layer, gold_layer, silver_layer, welcome_prefixes
+from pyspark.sql import functions as F
+
+from threadmill.operators.layers import bronze_layer, comments_to_json, gold_layer, silver_layer, welcome_prefixes
 from threadmill.sources.landed import read_landed
-from threadmill.sources.sinks import append_batch
+from threadmill.sources.sinks import FILE_FORMATS, append_batch
 from threadmill.sources.topic import read_topic_stream
 from threadmill.streaming.runner import require_checkpoint, start
 
 LAYERS = ("bronze", "silver", "gold")
 
 
+# Table names of the layers in a keyed store such as Cassandra.
+STORE_TABLES = {"bronze": "raw_table", "silver": "silver_table", "gold": "gold_table"}
+
+
 class LayerSink:
-    """``foreachBatch`` sink writing the chosen layers of each micro-batch."""
+    """``foreachBatch`` sink writing the chosen layers of each micro-batch.
+
+    File formats get one folder per layer under ``out_dir``, partitioned by micro-batch.
+    Other formats (a keyed store that upserts by id) get ``options`` plus ``table`` set to
+    the layer's name in ``tables``; ``flat_comments`` serializes comment lists to JSON text
+    for stores without nested types.
+    """
 
     def __init__(
         self,
-        out_dir: str,
+        out_dir: str | None,
         prefixes: Sequence[str],
         layers: Sequence[str] = LAYERS,
         fmt: str = "parquet",
         strip_links: bool = True,
+        options: dict[str, str] | None = None,
+        flat_comments: bool = False,
+        tables: dict[str, str] | None = None,
     ):
         unknown = set(layers) - set(LAYERS)
         if unknown:
             raise ValueError(f"unknown layers {sorted(unknown)}")
-        self.out_dir = out_dir.rstrip("/")
+        self.out_dir = out_dir.rstrip("/") if out_dir else None
         self.prefixes = list(prefixes)
         self.layers = tuple(layers)
         self.fmt = fmt
         self.strip_links = strip_links
+        self.options = dict(options or {})
+        self.flat_comments = flat_comments
+        self.tables = dict(tables or STORE_TABLES)
 
-    def path(self, layer: str) -> str:
-        return f"{self.out_dir}/{layer}"
+    def path(self, layer: str) -> str | None:
+        return f"{self.out_dir}/{layer}" if self.out_dir else None
 
     def write_layer(self, layer: str, rows: DataFrame, batch_id: int) -> None:
-        append_batch(rows, self.path(layer), batch_id, self.fmt)
+        if self.flat_comments:
+            rows = rows.withColumn("comments", comments_to_json(F.col("comments")))
+        options = dict(self.options)
+        if self.fmt not in FILE_FORMATS:
+            options.setdefault("table", self.tables[layer])
+        append_batch(rows, self.path(layer), batch_id, self.fmt, options)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         bronze = bronze_layer(batch).persist()
@@ -93,12 +116,16 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--path", default=None, help="envelope folder when not reading Kafka")
     ap.add_argument("--option", action="append", default=[], help="source option key=value")
     ap.add_argument("--communities", required=True, help="folder holding the communities table")
-    ap.add_argument("--out", required=True)
+    ap.add_argument("--out", default=None, help="folder of the layer tables (file formats)")
+    ap.add_argument("--sink-format", default="parquet")
+    ap.add_argument("--sink-option", action="append", default=[], help="sink option key=value")
+    ap.add_argument("--flat-comments", action="store_true", help="store comment lists as JSON text")
     ap.add_argument("--checkpoint", required=True)
     ap.add_argument("--layers", default=",".join(LAYERS))
     ap.add_argument("--max-offsets-per-trigger", type=int, default=None)
     ap.add_argument("--max-files-per-trigger", type=int, default=None)
     ap.add_argument("--processing-time", default="60 seconds")
+    ap.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("threadmill-layers").getOrCreate()
     prefixes = welcome_prefixes(read_landed(spark, args.communities, "communities"))
@@ -113,8 +140,16 @@ def main(argv: list[str] | None = None) -> None:
         max_files_per_trigger=args.max_files_per_trigger,
         max_offsets_per_trigger=args.max_offsets_per_trigger,
     )
-    sink = LayerSink(args.out, prefixes, args.layers.split(","))
-    query = start_layer_stream(records, sink, args.checkpoint, trigger={"processingTime": args.processing_time})
+    sink = LayerSink(
+        args.out,
+        prefixes,
+        args.layers.split(","),
+        fmt=args.sink_format,
+        options=dict(o.split("=", 1) for o in args.sink_option),
+        flat_comments=args.flat_comments,
+    )
+    trigger = {"availableNow": True} if args.available_now else {"processingTime": args.processing_time}
+    query = start_layer_stream(records, sink, args.checkpoint, trigger=trigger)
     query.awaitTermination()
 
 
