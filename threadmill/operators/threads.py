@@ -80,26 +80,31 @@ def _initial_state(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _jump(state: DataFrame) -> DataFrame:
-    pending = state.where(F.col("status") == _PENDING)
+def _jump(pending: DataFrame, state: DataFrame) -> DataFrame:
+    """One pointer-jumping round for the pending comments.
+
+    Every pending comment's ancestor is a landed comment of the same post, so it is always
+    found in ``state`` and the join is an inner equi-join; ``pending`` may be marked for
+    broadcast, and then the state is probed without a shuffle.
+    """
     ancestors = state.select(
         F.col("comment_id").alias("anc"),
         F.col("status").alias("_astatus"),
         F.col("anc").alias("_aanc"),
         F.col("seg").alias("_aseg"),
     )
-    stepped = pending.join(ancestors, "anc", "left").select(
+    return pending.join(ancestors, "anc").select(
         "comment_id",
         "post_id",
-        F.when(F.col("_astatus").isin(_RESOLVED, _PENDING), F.col("_astatus"))
-        .otherwise(F.lit(_UNREACHABLE))
-        .alias("status"),
+        F.col("_astatus").alias("status"),
         F.when(F.col("_astatus") == _PENDING, F.col("_aanc")).alias("anc"),
-        F.when(F.col("_astatus").isin(_RESOLVED, _PENDING), F.concat("_aseg", "seg"))
-        .otherwise(F.col("seg"))
-        .alias("seg"),
+        F.when(F.col("_astatus") != _UNREACHABLE, F.concat("_aseg", "seg")).otherwise(F.col("seg")).alias("seg"),
     )
-    return state.where(F.col("status") != _PENDING).unionByName(stepped)
+
+
+# The pending comments are broadcast to the jump join when their estimated size (ids plus
+# path segments, measured each round) is at most this many bytes.
+BROADCAST_PENDING_BYTES = 64 * 1024 * 1024
 
 
 def resolve_comment_tree(comments: DataFrame) -> DataFrame:
@@ -115,18 +120,23 @@ def resolve_comment_tree(comments: DataFrame) -> DataFrame:
         .where(~F.col("is_stub"))
         .select("comment_id", "post_id", "parent_id", "position")
     )
-    state = cut_lineage(_initial_state(nodes))
-    n_nodes = state.count()
-    max_rounds = max(1, math.ceil(math.log2(max(n_nodes, 2)))) + 1
+    state = cut_lineage(_initial_state(nodes), "tree")
+    max_rounds = max(1, math.ceil(math.log2(max(state.count(), 2)))) + 1
     rounds = 0
-    while not state.where(F.col("status") == _PENDING).isEmpty():
+    while True:
+        pending = state.where(F.col("status") == _PENDING)
+        n_pending, n_positions = pending.agg(F.count(F.lit(1)), F.sum(F.size("seg"))).first()
+        if not n_pending:
+            break
         if rounds >= max_rounds:
             # Still pending after log2(N)+1 jumps: the parent chain loops and never reaches the post.
             state = state.withColumn(
                 "status", F.when(F.col("status") == _PENDING, F.lit(_UNREACHABLE)).otherwise(F.col("status"))
             )
             break
-        state = cut_lineage(_jump(state))
+        estimated_bytes = 48 * n_pending + 4 * (n_positions or 0)
+        side = F.broadcast(pending) if estimated_bytes <= BROADCAST_PENDING_BYTES else pending
+        state = cut_lineage(state.where(F.col("status") != _PENDING).unionByName(_jump(side, state)), "tree")
         rounds += 1
     reachable = F.col("status") == _RESOLVED
     return state.select(
