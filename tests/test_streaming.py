@@ -155,3 +155,22 @@ def test_layer_stream_entry_point_with_flat_comments(spark, scratch):
     assert bronze.count() == messages.distinct_records(ForumTables(spark, root).topic_messages).count()
     gold = read_resolved(spark, f"{scratch}/tables/gold")
     assert dict(gold.dtypes)["comments"] == "string"
+
+
+def test_snapshot_entry_point_publishes_envelope_records_once(spark, scratch):
+    from threadmill.streaming import snapshots
+
+    root = oracle.data_root("sf0.001")
+    t = ForumTables(spark, root)
+    t.poll_snapshots.repartitionByRange(3, "poll_id").write.parquet(f"{scratch}/polls")
+    args = [
+        "--polls", f"{scratch}/polls", "--tables", root, "--out", f"{scratch}/out", "--checkpoint", f"{scratch}/ckpt",
+        "--topic", "forum-posts", "--topic-path", f"{scratch}/topic", "--available-now",
+    ]
+    snapshots.main(args)
+    snapshots.main(args)
+    records = read_table(spark, f"{scratch}/topic")
+    published = read_resolved(spark, f"{scratch}/out/published", ["poll_id", "listing", "rank"])
+    assert records.count() == published.count() > 0
+    assert records.select("partition", "offset").distinct().count() == records.count()
+    assert records.where(F.col("key").isNotNull()).count() == 0

@@ -111,6 +111,42 @@ def write_topic_records(
     records.write.format(fmt).options(**options).mode("append").save(path)
 
 
+def write_topic_batch(
+    values: DataFrame,
+    topic: str,
+    batch_id: int,
+    order: list[str],
+    fmt: str = "parquet",
+    path: str | None = None,
+    options: Mapping[str, str] | None = None,
+    partitions: int = 3,
+) -> None:
+    """Publish one micro-batch of ``value`` rows as keyless records, replay-safe offline.
+
+    With Kafka the records are sent (the bus assigns positions).  Offline, records go to the
+    ``batch_id`` partition of an envelope folder, replacing an earlier write of the same
+    batch; offsets are ``batch_id * 2**32`` plus the record's number within its bus
+    partition in ``order``, so a rewrite yields the same (partition, offset) pairs.
+    """
+    options = dict(options or {})
+    payload = values.select(*order, F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value"))
+    if fmt == "kafka":
+        payload.select("key", "value").write.format("kafka").options(**options).option("topic", topic).save()
+        return
+    placed = payload.withColumn("partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
+    ranked = row_number_within(placed, ["partition"], order, "_n")
+    records = ranked.select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        "partition",
+        (F.lit(batch_id).cast("long") * (2**32) + F.col("_n") - 1).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    append_batch(records, path, batch_id, fmt, options)
+
+
 def _next_offsets(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     """Greatest offset per partition already in an envelope folder (one row per partition)."""
     try:
