@@ -22,13 +22,16 @@ COMMENT_COLUMNS = ["post_id", "author", "body", "score", "created_utc", "is_stub
 
 
 def community_comments(
-    post_comments: DataFrame, posts: DataFrame, columns: list[str] | None = None
+    post_comments: DataFrame, posts: DataFrame, columns: list[str] | None = None, latest: DataFrame | None = None
 ) -> DataFrame:
     """Non-stub comments, one per comment_id, with their post's community_id.
 
     ``columns`` lists the comment columns a report needs; only those are scanned and shuffled.
+    ``latest`` may pass the latest posts a report already computed, so they are not
+    aggregated twice.
     """
-    owners = latest_posts(posts, ["community_id"]).select("post_id", "community_id")
+    latest = latest if latest is not None else latest_posts(posts, ["community_id"])
+    owners = latest.select("post_id", "community_id")
     wanted = ["post_id", "is_stub", *[c for c in (columns or COMMENT_COLUMNS) if c not in ("post_id", "is_stub")]]
     comments = distinct_comments(post_comments, wanted).where(~F.col("is_stub"))
     return comments.join(owners, "post_id")
@@ -40,7 +43,7 @@ def community_activity_daily(posts: DataFrame, post_comments: DataFrame) -> Data
         F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_post_score")
     )
     comment_days = (
-        community_comments(post_comments, posts, ["author", "created_utc"])
+        community_comments(post_comments, posts, ["author", "created_utc"], latest)
         .groupBy("community_id", utc_day(F.col("created_utc")).alias("day"))
         .agg(F.count(F.lit(1)).alias("n_comments"), F.count_distinct("author").alias("n_commenters"))
     )
@@ -122,7 +125,7 @@ def hourly_posting_profile(posts: DataFrame) -> DataFrame:
         iso_weekday(utc_day(F.col("created_utc"))).alias("dow"),
         utc_hour(F.col("created_utc")).alias("hour"),
     ).agg(F.count(F.lit(1)).alias("n_posts"))
-    totals = latest.groupBy("community_id").agg(F.count(F.lit(1)).alias("_total"))
+    totals = counts.groupBy("community_id").agg(F.sum("n_posts").alias("_total"))
     return counts.join(totals, "community_id").select(
         "community_id", "dow", "hour", "n_posts", (F.col("n_posts") / F.col("_total")).alias("share")
     )

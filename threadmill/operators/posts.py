@@ -38,11 +38,18 @@ def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> Data
     return latest.select("post_id", "_row.*")
 
 
-def scan_posts(posts: DataFrame, communities: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Every landed post row of the named communities (exact names), repeats kept."""
-    chosen = communities.where(F.col("name").isin(list(names))).select(
-        "community_id", F.col("name").alias("community_name")
-    )
+def scan_posts(posts: DataFrame, communities: DataFrame, names: Iterable[str] | DataFrame) -> DataFrame:
+    """Every landed post row of the named communities (exact names), repeats kept.
+
+    ``names`` is a list of community names, or a one-column DataFrame of them (matched by a
+    join, so the set may be of any size).
+    """
+    if isinstance(names, DataFrame):
+        wanted = names.select(F.col(names.columns[0]).alias("name")).distinct()
+        chosen = communities.join(wanted, "name", "left_semi")
+    else:
+        chosen = communities.where(F.col("name").isin(list(names)))
+    chosen = chosen.select("community_id", F.col("name").alias("community_name"))
     return posts.join(chosen, "community_id").select(
         "post_id", "community_name", "title", "selftext", "url", "score", "created_utc", "retrieved_at"
     )

@@ -182,8 +182,7 @@ def append_table(spark: SparkSession, root: str) -> DataFrame:
 def scan_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts of the English-language communities."""
     t = _t(spark, root)
-    names = [r[0] for r in t.communities.where(F.col("lang") == "en").select("name").collect()]
-    return posts.scan_posts(t.posts, t.communities, names)
+    return posts.scan_posts(t.posts, t.communities, t.communities.where(F.col("lang") == "en").select("name"))
 
 
 def latest_post_versions(spark: SparkSession, root: str) -> DataFrame:
