@@ -96,8 +96,8 @@ def test_invalid_records_name_the_first_failing_field(spark):
 
 def test_valid_plus_rejected_equals_input(spark):
     values = [v for v, _ in VALID + INVALID]
-    judged = messages.validate_messages(records(spark, values))
-    assert judged.where("valid").count() + judged.where("not valid").count() == len(values)
+    checked = messages.validate_messages(records(spark, values))
+    assert checked.where("valid").count() + checked.where("not valid").count() == len(values)
 
 
 def test_decode_is_lenient_field_by_field(spark):

@@ -77,10 +77,10 @@ def test_windowed_message_counts_equal_batch_counts(spark):
     root = oracle.data_root("odd")
     got = stream_jobs.stream_message_counts_windowed(spark, root)
     t = ForumTables(spark, root)
-    judged = messages.validation_report(t.topic_messages).join(
+    checked = messages.validation_report(t.topic_messages).join(
         messages.distinct_records(t.topic_messages, ("timestamp",)).select("partition", "offset", "timestamp"), ["partition", "offset"]
     )
-    expected = judged.groupBy(F.window("timestamp", "1 hour").start.alias("window_start")).agg(
+    expected = checked.groupBy(F.window("timestamp", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(F.col("valid"), 1)).alias("n_valid"),
         F.coalesce(F.sum("n_comments"), F.lit(0)).cast("long").alias("n_comments"),

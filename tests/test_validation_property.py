@@ -117,8 +117,8 @@ def test_validation_matches_python_statement(spark):
     rnd = random.Random(20260101)
     texts = [random_message(rnd) for _ in range(1500)]
     rows = [(None, t.encode("utf-8"), "forum-posts", 0, i, None, 0) for i, t in enumerate(texts)]
-    judged = messages.validate_messages(spark.createDataFrame(rows, TOPIC_ENVELOPE), keep=["offset"])
-    got = {r["offset"]: (r["failed_field"], r["message"]["score"] if r["message"] else None) for r in judged.collect()}
+    checked = messages.validate_messages(spark.createDataFrame(rows, TOPIC_ENVELOPE), keep=["offset"])
+    got = {r["offset"]: (r["failed_field"], r["message"]["score"] if r["message"] else None) for r in checked.collect()}
     mismatches = [(texts[i], got[i], first_failure(texts[i])) for i in range(len(texts)) if got[i] != first_failure(texts[i])]
     assert not mismatches, mismatches[:5]
     assert sum(1 for v in got.values() if v[0] is None) > 20

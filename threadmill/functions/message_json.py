@@ -139,10 +139,10 @@ def lenient_comments(x: Column) -> Column:
     )
 
 
-def judged_comments(x: Column) -> Column:
-    """The list under ``x`` judged element by element: struct(ok, body, score, created_utc)."""
+def checked_comments(x: Column) -> Column:
+    """The list under ``x`` checked element by element: struct(ok, body, score, created_utc)."""
 
-    def judge(r):
+    def check(r):
         body_ok, body = strict_string(r["b"], r["bt"])
         score_ok, score = strict_int(r["s"], r["st"])
         time_ok, created = strict_double(r["c"], r["ct"])
@@ -153,7 +153,7 @@ def judged_comments(x: Column) -> Column:
             created.alias("created_utc"),
         )
 
-    return F.transform(typed_comments(_list(x)), judge)
+    return F.transform(typed_comments(_list(x)), check)
 
 
 # ---- whole messages ----------------------------------------------------------------------------
@@ -203,11 +203,11 @@ _WANTED = {
 }
 
 
-def validation(v: Column, obj: Column, judged: Column) -> Column:
+def validation(v: Column, obj: Column, checked: Column) -> Column:
     """Validate a parsed value against the post model.
 
-    ``obj`` tells whether the value is a JSON object and ``judged`` is
-    ``judged_comments`` of its comments, computed once beforehand.  Returns
+    ``obj`` tells whether the value is a JSON object and ``checked`` is
+    ``checked_comments`` of its comments, computed once beforehand.  Returns
     ``struct<valid, failed_field, reason, message>`` where ``message`` holds the normalized
     seven fields of a valid post.  ``failed_field`` is 'value' when the value is not a JSON
     object, else the first failing field in schema order.
@@ -215,9 +215,9 @@ def validation(v: Column, obj: Column, judged: Column) -> Column:
     checks = {}
     for name in MESSAGE_FIELDS:
         if name == "comments":
-            ok = F.coalesce(judged.isNotNull() & F.forall(judged, lambda c: c["ok"]), F.lit(False))
+            ok = F.coalesce(checked.isNotNull() & F.forall(checked, lambda c: c["ok"]), F.lit(False))
             value = F.transform(
-                judged,
+                checked,
                 lambda c: F.struct(c["body"].alias("body"), c["score"].alias("score"), c["created_utc"].alias("created_utc")),
             )
             checks[name] = (ok, F.when(ok, value))
@@ -247,10 +247,10 @@ def validation(v: Column, obj: Column, judged: Column) -> Column:
 def with_validation(df: DataFrame, text: str, out: str = "_check") -> DataFrame:
     """Add column ``out`` = validation of the JSON text in column ``text``.
 
-    The parse and the judged comment list are projected first, so neither is computed twice.
+    The parse and the checked comment list are projected first, so neither is computed twice.
     """
     parsed = df.withColumn("_v", parse(F.col(text)))
     parsed = parsed.withColumn("_obj", text_is_object(F.col(text), F.col("_v")))
-    parsed = parsed.withColumn("_judged", judged_comments(_get(F.col("_v"), "comments")))
-    checked = parsed.withColumn(out, validation(F.col("_v"), F.col("_obj"), F.col("_judged")))
-    return checked.drop("_v", "_obj", "_judged")
+    parsed = parsed.withColumn("_checked", checked_comments(_get(F.col("_v"), "comments")))
+    checked = parsed.withColumn(out, validation(F.col("_v"), F.col("_obj"), F.col("_checked")))
+    return checked.drop("_v", "_obj", "_checked")

@@ -56,15 +56,15 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFr
 
 
 def validate_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Judge each record against the post model.
+    """Check each record against the post model.
 
     Adds ``valid``, ``failed_field``, ``reason`` (null when valid) and ``message``, the
     normalized post struct of a valid record.  Valid plus rejected rows equal the input.
     """
     keep = list(records.columns) if keep is None else keep
     texts = records.select(*keep, value_text(F.col("value")).alias("value_text"))
-    judged = mj.with_validation(texts, "value_text")
-    return judged.select(
+    checked = mj.with_validation(texts, "value_text")
+    return checked.select(
         *keep,
         "value_text",
         F.col("_check.valid").alias("valid"),
@@ -76,8 +76,8 @@ def validate_messages(records: DataFrame, keep: list[str] | None = None) -> Data
 
 def validation_report(records: DataFrame) -> DataFrame:
     """Per distinct record: validity, reason, normalized score and comment count."""
-    judged = validate_messages(distinct_records(records), keep=["partition", "offset"])
-    return judged.select(
+    checked = validate_messages(distinct_records(records), keep=["partition", "offset"])
+    return checked.select(
         "partition",
         "offset",
         "valid",
@@ -101,8 +101,8 @@ def encode_message(message) -> "F.Column":
 
 def encode_messages(records: DataFrame) -> DataFrame:
     """The valid records re-serialized with normalized values, one per (partition, offset)."""
-    judged = validate_messages(distinct_records(records), keep=["partition", "offset"])
-    return judged.where("valid").select("partition", "offset", encode_message(F.col("message")).alias("value"))
+    checked = validate_messages(distinct_records(records), keep=["partition", "offset"])
+    return checked.where("valid").select("partition", "offset", encode_message(F.col("message")).alias("value"))
 
 
 def malformed_message_rows(records: DataFrame) -> DataFrame:
@@ -113,9 +113,9 @@ def malformed_message_rows(records: DataFrame) -> DataFrame:
 
 def message_reject_report(records: DataFrame) -> DataFrame:
     """Rejected records counted per partition and first failing field."""
-    judged = validate_messages(distinct_records(records), keep=["partition", "offset"])
+    checked = validate_messages(distinct_records(records), keep=["partition", "offset"])
     return (
-        judged.where(~F.col("valid"))
+        checked.where(~F.col("valid"))
         .groupBy("partition", F.col("failed_field"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
