@@ -171,3 +171,11 @@ def test_lenient_comment_list_from_stored_text(spark):
     assert [tuple(c) for c in got[0]] == [("a", 1, 2.0), (None, None, None)]
     assert got[1] == []
     assert got[2] is None and got[3] is None and got[4] is None
+
+
+def test_invalid_utf8_becomes_replacement_characters(spark):
+    # deliberately broken bytes, made up for the test
+    rows = [(None, b"ok \xff\xfe end", "forum-posts", 0, 1, None, 0)]
+    df = spark.createDataFrame(rows, TOPIC_ENVELOPE)
+    text = df.select(messages.value_text(F.col("value"))).first()[0]
+    assert text == "ok �� end"

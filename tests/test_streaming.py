@@ -174,3 +174,29 @@ def test_snapshot_entry_point_publishes_envelope_records_once(spark, scratch):
     assert records.count() == published.count() > 0
     assert records.select("partition", "offset").distinct().count() == records.count()
     assert records.where(F.col("key").isNotNull()).count() == 0
+
+
+class _FailingGold(LayerSink):
+    """A layer sink whose gold write fails in micro-batch 1."""
+
+    def write_layer(self, layer, rows, batch_id):
+        if layer == "gold" and batch_id == 1:
+            raise RuntimeError("gold table unavailable")
+        super().write_layer(layer, rows, batch_id)
+
+
+def test_failure_in_one_layer_stops_all_layers(spark, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    root = oracle.data_root("odd")
+    split_topic(spark, root, f"{scratch}/topic", 4)
+    t = ForumTables(spark, root)
+    sink = _FailingGold(f"{scratch}/tables", layers.welcome_prefixes(t.communities))
+    stream = read_topic_stream(spark, "parquet", path=f"{scratch}/topic", max_files_per_trigger=1)
+    query = start_layer_stream(stream, sink, f"{scratch}/ckpt")
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    batches = {r[0] for r in read_table(spark, sink.path("bronze")).select("batch_id").distinct().collect()}
+    assert batches == {0, 1}
+    assert {r[0] for r in read_table(spark, sink.path("gold")).select("batch_id").distinct().collect()} == {0}
