@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threadmill.operators.ranking import row_number_within
@@ -107,6 +107,24 @@ def _jump(pending: DataFrame, state: DataFrame) -> DataFrame:
 BROADCAST_PENDING_BYTES = 64 * 1024 * 1024
 
 
+def _written_with_counts(df: DataFrame) -> tuple[DataFrame, int, int, int]:
+    """Write a round's state; return it with its row, pending and pending-position counts.
+
+    The counts are observed while the table is written, so no extra job reads it again.
+    """
+    seen = Observation("tree_round")
+    pending = F.col("status") == _PENDING
+    observed = df.observe(
+        seen,
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(pending, 1)).alias("pending"),
+        F.coalesce(F.sum(F.when(pending, F.size("seg"))), F.lit(0)).alias("positions"),
+    )
+    state = cut_lineage(observed, "tree")
+    counts = seen.get
+    return state, counts["rows"], counts["pending"], counts["positions"]
+
+
 def resolve_comment_tree(comments: DataFrame) -> DataFrame:
     """Resolve each non-stub comment (one per comment_id) to its status and sibling path.
 
@@ -120,23 +138,21 @@ def resolve_comment_tree(comments: DataFrame) -> DataFrame:
         .where(~F.col("is_stub"))
         .select("comment_id", "post_id", "parent_id", "position")
     )
-    state = cut_lineage(_initial_state(nodes), "tree")
-    max_rounds = max(1, math.ceil(math.log2(max(state.count(), 2)))) + 1
+    state, n_rows, n_pending, n_positions = _written_with_counts(_initial_state(nodes))
+    max_rounds = max(1, math.ceil(math.log2(max(n_rows, 2)))) + 1
     rounds = 0
-    while True:
-        pending = state.where(F.col("status") == _PENDING)
-        n_pending, n_positions = pending.agg(F.count(F.lit(1)), F.sum(F.size("seg"))).first()
-        if not n_pending:
-            break
+    while n_pending:
         if rounds >= max_rounds:
             # Still pending after log2(N)+1 jumps: the parent chain loops and never reaches the post.
             state = state.withColumn(
                 "status", F.when(F.col("status") == _PENDING, F.lit(_UNREACHABLE)).otherwise(F.col("status"))
             )
             break
-        estimated_bytes = 48 * n_pending + 4 * (n_positions or 0)
+        pending = state.where(F.col("status") == _PENDING)
+        estimated_bytes = 48 * n_pending + 4 * n_positions
         side = F.broadcast(pending) if estimated_bytes <= BROADCAST_PENDING_BYTES else pending
-        state = cut_lineage(state.where(F.col("status") != _PENDING).unionByName(_jump(side, state)), "tree")
+        stepped = state.where(F.col("status") != _PENDING).unionByName(_jump(side, state))
+        state, _, n_pending, n_positions = _written_with_counts(stepped)
         rounds += 1
     reachable = F.col("status") == _RESOLVED
     return state.select(
