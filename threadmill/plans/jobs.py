@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill import schemas
-from threadmill.operators import community, layers, messages, polls, posts, records, threads, tokens
+from threadmill.operators import community, layers, messages, polls, posts, records, threads, tokens, topics
 from threadmill.plans import extract, refine
 from threadmill.session import scratch_dir
 from threadmill.sources.landed import ForumTables
@@ -373,3 +373,10 @@ def post_listing_history(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_churn_between_polls(spark: SparkSession, root: str) -> DataFrame:
     return polls.listing_churn_between_polls(_t(spark, root).poll_snapshots)
+
+
+# ---- topic model -----------------------------------------------------------------------------
+
+
+def topic_model_gold_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return topics.topic_model_gold_tokens(_t(spark, root).posts, k=10, n_words=10)
