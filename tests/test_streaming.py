@@ -122,7 +122,9 @@ def test_late_records_across_micro_batches(spark, scratch):
     root = oracle.data_root("odd")
     split_topic(spark, root, f"{scratch}/topic", 3)
     stream = read_topic_stream(spark, "parquet", path=f"{scratch}/topic", max_files_per_trigger=1)
-    run_to_end(start(ops.late_records(stream, 3600), f"{scratch}/ckpt", path=f"{scratch}/out"))
+    tracker = ops.LateRecordTracker(f"{scratch}/out", f"{scratch}/state", 3600)
+    run_to_end(start(stream, f"{scratch}/ckpt", tracker))
+    assert read_table(spark, f"{scratch}/state").select("batch_id").distinct().count() == 3
     many = {(r["partition"], r["offset"]) for r in read_table(spark, f"{scratch}/out").collect()}
     once = {(r["partition"], r["offset"]) for r in stream_jobs.stream_late_messages(spark, root).collect()}
     assert many == once
@@ -200,3 +202,32 @@ def test_failure_in_one_layer_stops_all_layers(spark, scratch):
     batches = {r[0] for r in read_table(spark, sink.path("bronze")).select("batch_id").distinct().collect()}
     assert batches == {0, 1}
     assert {r[0] for r in read_table(spark, sink.path("gold")).select("batch_id").distinct().collect()} == {0}
+
+
+def test_late_records_in_batch_with_many_chunks_and_prior_state(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    rnd = random.Random(11)
+    base = datetime(2026, 1, 1)
+    rows = []
+    for p in range(3):
+        for off in range(200):
+            ts = base + timedelta(seconds=off * 600 - (rnd.random() < 0.1) * rnd.randint(3000, 20000))
+            rows.append((p, off, ts))
+    rows += rows[:15]
+    batch = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp")
+    state = spark.createDataFrame([(0, 9, int((base + timedelta(days=3)).timestamp() * 1e6))], "partition int, last_offset long, high_micros long")
+    late, new_state = ops.late_records_in_batch(batch, state, 3600, chunks=7)
+    expected = set()
+    for p in range(3):
+        high = base + timedelta(days=3) if p == 0 else None
+        for _, off, ts in sorted({r for r in rows if r[0] == p}, key=lambda r: r[1]):
+            if p == 0 and off <= 9:
+                continue
+            if high is not None and (high - ts).total_seconds() > 3600:
+                expected.add((p, off))
+            high = ts if high is None else max(high, ts)
+    assert {(r["partition"], r["offset"]) for r in late.collect()} == expected
+    got_state = {r["partition"]: r["last_offset"] for r in new_state.collect()}
+    assert got_state == {0: 199, 1: 199, 2: 199}
