@@ -112,3 +112,11 @@ hosts AS (SELECT community_id, comment_id, regexp_extract(link, '^https?://([^/?
 SELECT community_id, host, count(*) AS n_links, count(DISTINCT comment_id) AS n_comments
 FROM hosts WHERE host <> '' GROUP BY ALL
 """
+
+STREAM_COMMENT_COUNTS_WINDOWED_SQL = f"""
+WITH {COMMUNITY_COMMENTS},
+w AS (SELECT community_id, to_timestamp(floor(created_utc / 3600) * 3600) AS window_start FROM cc
+      WHERE created_utc IS NOT NULL)
+SELECT community_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_comments
+FROM w GROUP BY community_id, window_start
+"""

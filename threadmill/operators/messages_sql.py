@@ -63,3 +63,22 @@ STREAM_QUARANTINE_REJECTS_SQL = f"""
 WITH {DISTINCT_RECORDS}
 SELECT "partition", "offset", {record_id()} AS id, t AS value_text FROM recs WHERE ({failed_field('t')}) IS NOT NULL
 """
+
+STREAM_LATE_MESSAGES_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM topic_messages),
+h AS (SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+      FROM r)
+SELECT "partition", "offset", "timestamp", epoch(high) - epoch("timestamp") AS lateness_seconds
+FROM h WHERE "timestamp" < high - INTERVAL 1 HOUR
+"""
+
+STREAM_MESSAGE_COUNTS_WINDOWED_SQL = f"""
+WITH {DISTINCT_RECORDS},
+v AS (SELECT "timestamp", t, ({failed_field('t')}) IS NULL AS valid FROM recs),
+w AS (SELECT to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS window_start, valid,
+             CASE WHEN valid THEN len(json_extract(t, '$.comments[*]')) END AS n FROM v)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_records,
+       count(*) FILTER (WHERE valid) AS n_valid, coalesce(sum(n), 0) AS n_comments
+FROM w GROUP BY window_start
+"""
