@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadmill.operators.ranking import row_number_within
 from threadmill.operators.records import upsert_by_key
@@ -52,8 +53,17 @@ def append_batch(
             writer.save()
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    schema: T.StructType | str | None = None,
+) -> DataFrame:
+    """Read a table; pass ``schema`` for a batch table that may hold no rows (and so no files)."""
     reader = spark.read.format(fmt).options(**dict(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
     return reader.load(path) if path else reader.load()
 
 
@@ -63,9 +73,10 @@ def read_resolved(
     key: str | list[str] = "id",
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    schema: T.StructType | str | None = None,
 ) -> DataFrame:
     """A batch-appended table read as one row per key, the latest batch winning."""
-    table = read_table(spark, path, fmt, options)
+    table = read_table(spark, path, fmt, options, schema)
     return upsert_by_key(table, [key] if isinstance(key, str) else key, "batch_id")
 
 
