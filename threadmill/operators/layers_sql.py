@@ -1,6 +1,14 @@
 """DuckDB statements of the layers and their steps in ``layers``."""
 
-from threadmill.operators.sql_common import DISTINCT_RECORDS, comment_tokens, content_tokens, decoded_fields, record_id, ulower
+from threadmill.operators.sql_common import (
+    DISTINCT_RECORDS,
+    comment_tokens,
+    content_tokens,
+    decoded_fields,
+    lenient_comments,
+    record_id,
+    ulower,
+)
 
 _BRONZE = f"""{DISTINCT_RECORDS},
 bronze AS (SELECT {record_id()} AS id,
@@ -117,3 +125,31 @@ RESUME_LAYERS_AFTER_RESTART_SQL = f"""
 WITH {_BRONZE}
 SELECT layer, id, 1 AS n_rows FROM bronze CROSS JOIN (VALUES ('bronze'), ('silver'), ('gold')) l(layer)
 """
+
+REFINE_STORED_BRONZE_SQL = f"""
+WITH latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id DESC) AS rn FROM raw_records
+    ) WHERE rn = 1
+),
+bronze AS (
+    SELECT id, batch_id, category, title, score, url, created_utc, post_body,
+           CASE WHEN json_valid(comments) THEN {lenient_comments('comments', '$')} END AS comments
+    FROM latest
+),
+p AS (SELECT coalesce(list(welcome_prefix) FILTER (WHERE welcome_prefix IS NOT NULL), []) AS prefixes FROM communities),
+silver AS (
+    SELECT id, batch_id, category, title, score, post_body,
+           list_transform(
+               list_filter(comments, lambda c: c.body IS NOT NULL
+                   AND len(list_filter(prefixes, lambda q: starts_with(c.body, q))) = 0),
+               lambda c: struct_pack(body := regexp_replace(c.body, 'http\\S+', '', 'g'),
+                                     score := c.score, created_utc := c.created_utc)) AS comments
+    FROM bronze CROSS JOIN p)
+SELECT id, batch_id, category, title, score,
+       list_transform(comments, lambda c: struct_pack(score := c.score, created_utc := c.created_utc,
+                      body := {ulower('c.body')}, tokens := {comment_tokens('c.body')})) AS comments,
+       {ulower('post_body')} AS cleaned_post_body,
+       {content_tokens('post_body')} AS cleaned_post_body_tokens
+FROM silver
+"""
