@@ -62,3 +62,18 @@ def test_bronze_rewrite_diffs(spark):
     assert set(got) == {"a", "b"}
     assert got["a"]["created_shift"] == 64.0 and got["a"]["comments_changed"] and got["a"]["n_batches"] == 2
     assert got["b"]["created_shift"] is None and got["b"]["comments_changed"] is False
+
+
+def test_scratch_scope_removes_only_what_it_made(spark):
+    import os
+
+    from threadmill.session import ScratchScope, checkpoint_root, cut_lineage
+
+    keep = cut_lineage(spark.range(5), "kept")
+    with ScratchScope(spark) as scope:
+        cut_lineage(spark.range(3), "inner").count()
+        made = list(scope.made)
+    assert len(made) == 1
+    assert not os.path.exists(made[0].replace("file:", ""))
+    assert keep.count() == 5
+    assert checkpoint_root(spark)

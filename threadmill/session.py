@@ -7,10 +7,13 @@ session or chooses a folder on its own.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scopes = threading.local()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; fails when none is configured."""
@@ -31,7 +34,38 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run's outputs."""
-    return f"{checkpoint_root(spark)}/threadmill/{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/threadmill/{label}-{uuid.uuid4().hex}"
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].made.append(path)
+    return path
+
+
+class ScratchScope:
+    """Deletes, on exit, the scratch folders made inside the scope (and nothing else).
+
+    Micro-batch sinks wrap each batch in a scope, so the intermediate tables one batch
+    writes do not accumulate over the life of a stream.  Use it only where every output has
+    been written before the scope ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.made: list[str] = []
+
+    def __enter__(self) -> "ScratchScope":
+        if not hasattr(_scopes, "stack"):
+            _scopes.stack = []
+        _scopes.stack.append(self)
+        return self
+
+    def __exit__(self, *exc) -> None:
+        _scopes.stack.remove(self)
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.made:
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
 
 
 def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
