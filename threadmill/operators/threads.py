@@ -4,7 +4,9 @@ Landed comments form a forest per post through ``parent_id``.  Flattening resolv
 comment's depth and sibling path by pointer jumping: each round, every unresolved comment
 jumps to its ancestor's ancestor and prepends that ancestor's path segment, so a thread of
 depth d is resolved in about log2(d) rounds of one equi-join each, instead of d rounds of a
-recursive query.  Each round is cut from the previous one's lineage with a checkpoint.
+recursive query.  Each round's state is written as a table under the checkpoint folder, so
+the plan does not grow with the rounds; once few comments are still pending (measured while
+the round is written), they are broadcast and the state is probed without a shuffle.
 """
 
 from __future__ import annotations
