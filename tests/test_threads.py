@@ -142,7 +142,9 @@ def test_row_number_within_matches_a_window(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["a", "b", "hot", "hot", "hot"]), rnd.randint(0, 50), i) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, v int, k int")
-    got = {r["k"]: r["rn"] for r in ranking.row_number_within(df, ["g"], [F.desc("v"), "k"], "rn").collect()}
+    got = {r["k"]: r["rn"] for r in ranking.row_number_within(df, ["g"], [F.desc("v"), "k"], "rn", 50).collect()}
+    windowed = {r["k"]: r["rn"] for r in ranking.row_number_within(df, ["g"], [F.desc("v"), "k"], "rn").collect()}
+    assert windowed == got
     expected = {}
     for g in {r[0] for r in rows}:
         for i, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2])), 1):

@@ -38,10 +38,26 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     )
 
 
+# Groups of at most this many rows are numbered by a plain window (one sort per group in one
+# task); when the largest group is bigger, the numbering is spread over range partitions.
+WINDOW_GROUP_LIMIT = 1_000_000
+
+
 def row_number_within(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "row_number"
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "row_number",
+    window_group_limit: int = WINDOW_GROUP_LIMIT,
 ) -> DataFrame:
-    """Number rows 1..n within each group in ``order`` (a total order within the group)."""
+    """Number rows 1..n within each group in ``order`` (a total order within the group).
+
+    The size of the largest group is measured first: up to ``window_group_limit`` rows a
+    window function numbers each group; beyond it no group is gathered into one task.
+    """
+    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_group_limit:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     numbered = global_row_number(df, [*group, *order], "_global")
     starts = numbered.groupBy(*group).agg(F.min("_global").alias("_first"))
     return numbered.join(starts, list(group)).select(
