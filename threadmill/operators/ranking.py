@@ -1,11 +1,12 @@
-"""Row numbers over a total order without gathering a group into one task.
+"""Row numbers over a total order without gathering a large group into one task.
 
 ``Window.partitionBy(g).orderBy(o)`` sorts each group inside one task, so a hot group (one
 thread holding a tenth of all comments, one community holding a third of all posts) becomes
-one straggler.  Here the rows are range-partitioned on (group, order) instead: a hot group
-spreads over many tasks, each task numbers its rows locally, and a per-partition offset
-table (one row per partition, so its size is bounded by the partition count) turns local
-numbers into global ones.  A group's numbers start at its least global number.
+one straggler.  ``row_number_within`` measures the largest group first and uses the window
+only below a fixed bound.  Beyond it the rows are range-partitioned on (group, order): a hot
+group spreads over many tasks, each task numbers its rows locally, and a per-partition
+offset table (one row per partition, so its size is bounded by the partition count) turns
+local numbers into global ones.  A group's numbers start at its least global number.
 """
 
 from __future__ import annotations
