@@ -77,3 +77,15 @@ def test_scratch_scope_removes_only_what_it_made(spark):
     assert not os.path.exists(made[0].replace("file:", ""))
     assert keep.count() == 5
     assert checkpoint_root(spark)
+
+
+def test_compaction_keeps_one_row_per_key(spark, scratch):
+    from threadmill.sources.sinks import compact_resolved
+
+    path = f"{scratch}/t"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int")
+    append_batch(rows, path, 0)
+    append_batch(rows.where("id = 'a'").withColumn("v", F.lit(5)), path, 1)
+    compacted = compact_resolved(spark, path, f"{scratch}/compact")
+    assert {r["id"]: (r["v"], r["batch_id"]) for r in compacted.collect()} == {"a": (5, 1), "b": (2, 0)}
+    assert read_table(spark, path).count() == 3

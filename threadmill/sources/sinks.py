@@ -80,6 +80,24 @@ def read_resolved(
     return upsert_by_key(table, [key] if isinstance(key, str) else key, "batch_id")
 
 
+def compact_resolved(
+    spark: SparkSession,
+    path: str,
+    out_path: str,
+    key: str | list[str] = "id",
+    fmt: str = "parquet",
+    schema: T.StructType | str | None = None,
+) -> DataFrame:
+    """Write a batch-appended table's key-resolved rows as a new table, and read it back.
+
+    A long-lived layer table gains one partition per micro-batch, and every read resolves
+    keys across all of them; a compacted copy is read without that aggregation.  The input
+    table is left as it is.
+    """
+    read_resolved(spark, path, key, fmt, schema=schema).write.format(fmt).save(out_path)
+    return spark.read.format(fmt).load(out_path)
+
+
 def write_topic_records(
     values: DataFrame,
     topic: str,
