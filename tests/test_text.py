@@ -65,3 +65,14 @@ def test_link_hosts(spark):
     body = "see (http://a.com/x) and [https://B.org?q=1] plus https:///nothing and xhttp://no.host and http://c.net"
     df = spark.createDataFrame([(body,)], "t string")
     assert df.select(tx.link_hosts(F.lower(F.col("t")))).first()[0] == ["a.com", "b.org", "c.net"]
+
+
+def test_starts_with_any(spark):
+    prefixes = ["\nWelcome to r/A!", "\nWelcome to r/Bb!", "x", ""]
+    df = spark.createDataFrame([("\nWelcome to r/A! hi",), ("Welcome",), ("xyz",), (None,)], "t string")
+    got = [r[0] for r in df.select(tx.starts_with_any(F.col("t"), prefixes[:3])).collect()]
+    assert got == [True, False, True, None]
+    everything = [r[0] for r in df.select(tx.starts_with_any(F.col("t"), prefixes)).collect()]
+    assert everything == [True, True, True, None]
+    none = [r[0] for r in df.select(tx.starts_with_any(F.col("t"), [])).collect()]
+    assert none == [False, False, False, None]

@@ -6,6 +6,7 @@ All of it is built from Spark SQL built-ins, so it runs in the JVM and needs no
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,3 +90,16 @@ def link_hosts(lower_body: Column) -> Column:
     links = F.regexp_extract_all(lower_body, F.lit(LINK_WITH_SCHEME), 2)
     hosts = F.transform(links, lambda s: F.regexp_extract(s, r"^https?://([^/?#)\]]*)", 1))
     return F.filter(hosts, lambda h: h != "")
+
+
+def starts_with_any(text: Column, prefixes: Iterable[str]) -> Column:
+    """True when ``text`` starts with one of ``prefixes`` (exact, case-sensitive).
+
+    Prefixes are grouped by length, so the test is one substring hash lookup per distinct
+    length instead of one comparison per prefix.  Null text gives null.
+    """
+    by_length: dict[int, list[str]] = {}
+    for p in prefixes:
+        by_length.setdefault(len(p), []).append(p)
+    tests = [F.substring(text, 1, n).isin(sorted(group)) for n, group in sorted(by_length.items())]
+    return reduce(lambda a, b: a | b, tests) if tests else F.when(text.isNotNull(), F.lit(False))

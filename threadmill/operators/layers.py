@@ -66,11 +66,7 @@ def drop_boilerplate(comments: Column, prefixes: Sequence[str]) -> Column:
     prefixes = list(prefixes)
 
     def keep(c: Column) -> Column:
-        body = c["body"]
-        if not prefixes:
-            return body.isNotNull()
-        starts = F.exists(F.array(*[F.lit(p) for p in prefixes]), lambda p: body.startswith(p))
-        return F.coalesce(~starts, F.lit(False))
+        return F.coalesce(~tx.starts_with_any(c["body"], prefixes), F.lit(False))
 
     return F.filter(comments, keep)
 

@@ -103,8 +103,7 @@ def kept_comment_tokens(post_comments: DataFrame, prefixes: Sequence[str] | Data
         else:
             prefixes = inline
     if prefixes:
-        opens = F.exists(F.array(*[F.lit(p) for p in prefixes]), lambda p: F.col("body").startswith(p))
-        comments = comments.where(~F.coalesce(opens, F.lit(False)))
+        comments = comments.where(~F.coalesce(tx.starts_with_any(F.col("body"), prefixes), F.lit(False)))
     return comments.select("comment_id", "post_id", tx.comment_tokens(F.col("body")).alias("tokens"))
 
 
