@@ -71,21 +71,21 @@ def odd_forest():
     return rows + chain
 
 
-def random_forest(seed=7, n=400):
+def random_forest(seed=7, n=400, first_id=1000):
     rnd = random.Random(seed)
     rows = []
-    for cid in range(1, n + 1):
+    for cid in range(first_id, first_id + n):
         post = rnd.choice([1, 2, 3])
-        parent = None if rnd.random() < 0.2 else rnd.randint(1, n + 20)
+        parent = None if rnd.random() < 0.2 else rnd.randint(first_id, first_id + n + 20)
         rows.append(comment(cid, post, parent, rnd.randint(0, 3), stub=rnd.random() < 0.05))
     return rows
 
 
-def check(spark, rows):
+def check(spark, rows, window_group_limit=ranking.WINDOW_GROUP_LIMIT):
     df = spark.createDataFrame(rows, POST_COMMENTS)
     got = {
         r["comment_id"]: (r["post_id"], r["depth"], list(r["path"]), r["bfs_order"])
-        for r in threads.flatten_comment_tree(df).collect()
+        for r in threads.flatten_comment_tree(df, window_group_limit).collect()
     }
     assert got == brute_force(rows)
 
@@ -98,6 +98,11 @@ def test_flatten_random_forest(spark):
     check(spark, random_forest())
 
 
+def test_flatten_numbers_large_threads_across_tasks(spark):
+    # a bound of 10 comments per thread forces the range-partitioned numbering
+    check(spark, odd_forest() + random_forest(seed=3, n=300), window_group_limit=10)
+
+
 def test_thread_stats(spark):
     rows = odd_forest()
     df = spark.createDataFrame(rows, POST_COMMENTS)

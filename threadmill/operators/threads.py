@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from threadmill.operators.ranking import row_number_within
+from threadmill.operators.ranking import WINDOW_GROUP_LIMIT, row_number_within
 from threadmill.session import cut_lineage
 
 BOT_MARKER = "bot"
@@ -162,15 +162,17 @@ def resolve_comment_tree(comments: DataFrame) -> DataFrame:
     )
 
 
-def flatten_comment_tree(comments: DataFrame) -> DataFrame:
+def flatten_comment_tree(comments: DataFrame, window_group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Every reachable comment with depth, sibling path and breadth-first order per post.
 
-    ``bfs_order`` numbers a post's comments from 1 by (depth, path, comment_id); the
-    numbering is spread over many tasks, so one huge thread is not sorted by one task.
+    ``bfs_order`` numbers a post's comments from 1 by (depth, path, comment_id); once a
+    thread exceeds ``window_group_limit`` comments the numbering is spread over many tasks,
+    so one huge thread is not sorted by one task.
     """
     resolved = resolve_comment_tree(comments).where("reachable")
     flat = resolved.select("comment_id", "post_id", F.size("path").cast("int").alias("depth"), "path")
-    return row_number_within(flat, ["post_id"], ["depth", "path", "comment_id"], "bfs_order").select(
+    numbered = row_number_within(flat, ["post_id"], ["depth", "path", "comment_id"], "bfs_order", window_group_limit)
+    return numbered.select(
         "comment_id", "post_id", "depth", "path", F.col("bfs_order").cast("long").alias("bfs_order")
     )
 
