@@ -18,6 +18,7 @@ from threadmill.operators.layers import rows_opening_with_prefix, welcome_prefix
 from threadmill.operators.posts import latest_posts
 from threadmill.operators.ranking import global_row_number, top_n_within
 from threadmill.operators.threads import distinct_comments, kept_author
+from threadmill.session import cut_lineage
 
 
 def post_tokens(posts: DataFrame, pattern: str = tx.ASCII_WORD) -> DataFrame:
@@ -48,9 +49,13 @@ def term_document_counts(posts: DataFrame) -> DataFrame:
 
 
 def tfidf_post_terms(posts: DataFrame) -> DataFrame:
-    """tf * ln((N + 1) / (df + 1)), N the number of posts with or without tokens."""
+    """tf * ln((N + 1) / (df + 1)), N the number of posts with or without tokens.
+
+    The bag of words feeds both the document frequencies and the weights, so it is written
+    once: otherwise every post body would be tokenized twice.
+    """
     n_posts = posts.select("post_id").distinct().count()
-    tdc = term_document_counts(posts)
+    tdc = cut_lineage(term_document_counts(posts), "term-counts")
     df = tdc.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(n_posts) + 1) / (F.col("df") + 1))
     return tdc.join(df, "token").select("post_id", "token", "tf", "df", idf.alias("idf")).withColumn(
