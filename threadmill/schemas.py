@@ -55,10 +55,15 @@ BRONZE = T.StructType(
     ]
 )
 
+def flat(layer: T.StructType) -> T.StructType:
+    """A layer as a flat store (one without nested types) holds it: comments as JSON text."""
+    return T.StructType(
+        [f if f.name != "comments" else T.StructField("comments", T.StringType()) for f in layer.fields]
+    )
+
+
 # Bronze as a flat store holds it: comments serialized to JSON text.
-BRONZE_FLAT = T.StructType(
-    [f if f.name != "comments" else T.StructField("comments", T.StringType()) for f in BRONZE.fields]
-)
+BRONZE_FLAT = flat(BRONZE)
 
 SILVER = T.StructType(
     [

@@ -25,6 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from threadmill.operators.layers import bronze_layer, comments_to_json, gold_layer, silver_layer, welcome_prefixes
+from threadmill.operators.records import conform_layer
+from threadmill.schemas import LAYERS as SCHEMAS
+from threadmill.schemas import flat
 from threadmill.sources.landed import read_landed
 from threadmill.sources.sinks import FILE_FORMATS, append_batch
 from threadmill.sources.topic import read_topic_stream
@@ -75,6 +78,7 @@ class LayerSink:
     def write_layer(self, layer: str, rows: DataFrame, batch_id: int) -> None:
         if self.flat_comments:
             rows = rows.withColumn("comments", comments_to_json(F.col("comments")))
+            rows = conform_layer(rows, flat(SCHEMAS[layer]))
         options = dict(self.options)
         if self.fmt not in FILE_FORMATS:
             options.setdefault("table", self.tables[layer])
