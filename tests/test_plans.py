@@ -34,3 +34,14 @@ def test_scan_prunes_columns(spark):
     text = plan(t.posts.select("post_id", "score").where("score > 3"))
     assert "ReadSchema: struct<post_id:bigint,score:int>" in text
     assert "PushedFilters: [IsNotNull(score), GreaterThan(score,3)]" in text
+
+
+def test_bronze_shuffles_once_to_drop_repeated_deliveries(spark):
+    t = ForumTables(spark, oracle.data_root("sf0.001"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(layers.bronze_layer(t.topic_messages))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("Exchange") == 1
+    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in text
