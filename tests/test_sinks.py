@@ -89,3 +89,17 @@ def test_compaction_keeps_one_row_per_key(spark, scratch):
     compacted = compact_resolved(spark, path, f"{scratch}/compact")
     assert {r["id"]: (r["v"], r["batch_id"]) for r in compacted.collect()} == {"a": (5, 1), "b": (2, 0)}
     assert read_table(spark, path).count() == 3
+
+
+def test_kafka_paths_go_through_the_kafka_format(spark):
+    from threadmill.sources.topic import read_topic_stream
+
+    # Spark fails to find the connector before opening any connection.
+    options = {"kafka.bootstrap.servers": "broker.invalid:9092"}
+    with pytest.raises(Exception) as reading:
+        read_topic_stream(spark, "kafka", topic="forum-posts", options=options, max_offsets_per_trigger=100)
+    assert "kafka" in str(reading.value).lower()
+    values = spark.createDataFrame([('{"n": 1}',)], "value string")
+    with pytest.raises(Exception) as writing:
+        write_topic_records(values, "forum-posts", "kafka", options=options)
+    assert "kafka" in str(writing.value).lower()
