@@ -122,3 +122,19 @@ def test_validation_matches_python_statement(spark):
     mismatches = [(texts[i], got[i], first_failure(texts[i])) for i in range(len(texts)) if got[i] != first_failure(texts[i])]
     assert not mismatches, mismatches[:5]
     assert sum(1 for v in got.values() if v[0] is None) > 20
+
+
+def test_encode_decode_round_trip_on_random_valid_messages(spark):
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(7)
+    texts = [t for t in (random_message(rnd) for _ in range(3000)) if first_failure(t)[0] is None]
+    assert len(texts) > 50
+    rows = [(None, t.encode("utf-8"), "forum-posts", 0, i, None, 0) for i, t in enumerate(texts)]
+    recs = spark.createDataFrame(rows, TOPIC_ENVELOPE)
+    encoded = messages.encode_messages(recs)
+    decoded = messages.decode_messages(encoded.select("partition", "offset", F.encode("value", "UTF-8").alias("value")))
+    normalized = messages.validate_messages(recs, keep=["offset"]).select("offset", "message.*")
+    got = {r["offset"]: tuple(r)[2:] for r in decoded.collect()}
+    want = {r["offset"]: tuple(r)[1:] for r in normalized.collect()}
+    assert got == want
