@@ -121,3 +121,18 @@ def test_comment_words_join_path_equals_inline_path(spark, monkeypatch):
     monkeypatch.setattr(tokens, "welcome_prefixes", lambda c: layers.welcome_prefixes(c, 0))
     joined = tokens.comment_token_frequencies(t.post_comments, t.communities)
     assert oracle.normalized(inline.collect()) == oracle.normalized(joined.collect())
+
+
+def test_every_layer_keeps_one_row_per_record(spark):
+    from tests import oracle
+    from threadmill.operators import messages
+    from threadmill.sources.landed import ForumTables
+
+    t = ForumTables(spark, oracle.data_root("odd"))
+    bronze = layers.bronze_layer(t.topic_messages)
+    silver = layers.silver_layer(bronze, t.communities)
+    gold = layers.gold_layer(silver)
+    n_records = messages.distinct_records(t.topic_messages, ()).count()
+    ids = [set(r[0] for r in df.select("id").collect()) for df in (bronze, silver, gold)]
+    assert bronze.count() == silver.count() == gold.count() == n_records == len(ids[0])
+    assert ids[0] == ids[1] == ids[2]
