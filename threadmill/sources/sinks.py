@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadmill.operators.ranking import row_number_within
 from threadmill.operators.records import upsert_by_key
+from threadmill.session import path_exists
 
 FILE_FORMATS = {"parquet", "orc", "json", "csv", "avro", "text"}
 
@@ -178,8 +178,7 @@ def write_topic_batch(
 
 def _next_offsets(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     """Greatest offset per partition already in an envelope folder (one row per partition)."""
-    try:
-        existing = spark.read.format(fmt).load(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    existing = spark.read.format(fmt).load(path)
     return existing.groupBy("partition").agg(F.max("offset").alias("_base"))
