@@ -136,3 +136,17 @@ def test_every_layer_keeps_one_row_per_record(spark):
     ids = [set(r[0] for r in df.select("id").collect()) for df in (bronze, silver, gold)]
     assert bronze.count() == silver.count() == gold.count() == n_records == len(ids[0])
     assert ids[0] == ids[1] == ids[2]
+
+
+def test_silver_join_path_equals_inline_path(spark, monkeypatch):
+    from tests import oracle
+    from threadmill.sources.landed import ForumTables
+
+    t = ForumTables(spark, oracle.data_root("odd"))
+    bronze = layers.bronze_layer(t.topic_messages)
+    inline = layers.silver_layer(bronze, layers.welcome_prefixes(t.communities))
+    original = layers.welcome_prefixes
+    monkeypatch.setattr(layers, "welcome_prefixes", lambda c, limit=0: original(c, 0))
+    joined = layers.silver_layer(bronze, t.communities)
+    assert joined.columns == inline.columns
+    assert oracle.normalized(joined.collect()) == oracle.normalized(inline.collect())
