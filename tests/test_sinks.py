@@ -103,3 +103,20 @@ def test_kafka_paths_go_through_the_kafka_format(spark):
     with pytest.raises(Exception) as writing:
         write_topic_records(values, "forum-posts", "kafka", options=options)
     assert "kafka" in str(writing.value).lower()
+
+
+def test_refining_twice_leaves_the_rows_of_one_run(spark, scratch):
+    from tests import oracle
+    from threadmill.plans import refine
+    from threadmill.sources.landed import ForumTables
+
+    t = ForumTables(spark, oracle.data_root("odd"))
+    out = f"{scratch}/layers"
+    first = refine.refine_topic(spark, t.topic_messages, t.communities, out)
+    counts = {layer: spark.read.parquet(path).count() for layer, path in first.items()}
+    refine.refine_topic(spark, t.topic_messages, t.communities, out)
+    again = {layer: spark.read.parquet(path).count() for layer, path in first.items()}
+    assert counts == again
+    presence = refine.layer_presence(spark, first)
+    assert presence.where("not (in_bronze and in_silver and in_gold)").count() == 0
+    assert presence.count() == counts["bronze"]
