@@ -159,14 +159,17 @@ def silver_layer(
 
 
 def lowercase_body(post_body: Column) -> Column:
+    """The post body in Unicode lowercase; punctuation, links and accents stay."""
     return tx.lowercase(post_body)
 
 
 def tokenize_body(cleaned_body: Column, pattern: str = tx.ASCII_WORD) -> Column:
+    """Maximal word runs of a lowercased body (ASCII letters, digits, underscore by default)."""
     return tx.word_tokens(cleaned_body, pattern)
 
 
 def remove_stop_words(tokens: Column, words: Sequence[str] = tx.STOP_WORDS) -> Column:
+    """Tokens without the stop words, order and repeats kept."""
     return tx.drop_stop_words(tokens, words)
 
 

@@ -16,6 +16,7 @@ from threadmill.operators.records import upsert_by_key
 
 
 def layer_path(out_dir: str, layer: str) -> str:
+    """The folder of one layer table under a refinement output folder."""
     return f"{out_dir.rstrip('/')}/{layer}"
 
 

@@ -12,6 +12,7 @@ from threadmill import schemas
 
 
 def table_path(root: str, name: str) -> str:
+    """The location of a landed table under a root folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
