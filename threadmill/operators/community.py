@@ -38,7 +38,9 @@ def community_comments(
 
 
 def community_activity_daily(posts: DataFrame, post_comments: DataFrame) -> DataFrame:
-    """Per community and UTC day: posts created, comments made, distinct commenters and the mean latest score of that day's posts (null without posts)."""
+    """Per community and UTC day: posts created, comments made, distinct commenters and the
+    mean latest score of that day's posts (null without posts).
+    """
     latest = latest_posts(posts, ["community_id", "created_utc", "score"])
     post_days = latest.groupBy("community_id", utc_day(F.col("created_utc")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_post_score")
@@ -60,7 +62,9 @@ def community_activity_daily(posts: DataFrame, post_comments: DataFrame) -> Data
 
 
 def bot_comment_share(posts: DataFrame, post_comments: DataFrame, marker: str = BOT_MARKER) -> DataFrame:
-    """Per community: comments, those without author, those whose author contains the bot marker, and the shares the author filters would remove."""
+    """Per community: comments, those without author, those whose author contains the bot
+    marker, and the shares the author filters would remove.
+    """
     author = F.col("author")
     counts = community_comments(post_comments, posts, ["author"]).groupBy("community_id").agg(
         F.count(F.lit(1)).alias("n_comments"),
@@ -98,7 +102,9 @@ def boilerplate_comment_share(
 
 
 def deleted_content_rate(posts: DataFrame, post_comments: DataFrame) -> DataFrame:
-    """Per community and UTC month of the comment: comments, authorless ones, bodies exactly '[deleted]' or '[removed]', and the deleted share."""
+    """Per community and UTC month of the comment: comments, authorless ones, bodies exactly
+    '[deleted]' or '[removed]', and the deleted share.
+    """
     body = F.col("body")
     counts = (
         community_comments(post_comments, posts, ["author", "body", "created_utc"])
@@ -114,7 +120,9 @@ def deleted_content_rate(posts: DataFrame, post_comments: DataFrame) -> DataFram
 
 
 def top_posts_per_community_day(posts: DataFrame, n: int = 3) -> DataFrame:
-    """The n highest-scored posts created in each community on each UTC day (ties to the smaller post_id)."""
+    """The n highest-scored posts created in each community on each UTC day (ties to the
+    smaller post_id).
+    """
     latest = latest_posts(posts, ["community_id", "created_utc", "score", "title"]).withColumn(
         "day", utc_day(F.col("created_utc"))
     )
@@ -123,7 +131,9 @@ def top_posts_per_community_day(posts: DataFrame, n: int = 3) -> DataFrame:
 
 
 def hourly_posting_profile(posts: DataFrame) -> DataFrame:
-    """Posts per community by ISO weekday and UTC hour, with each cell's share of the community's posts."""
+    """Posts per community by ISO weekday and UTC hour, with each cell's share of the
+    community's posts.
+    """
     latest = latest_posts(posts, ["community_id", "created_utc"])
     counts = latest.groupBy(
         "community_id",
@@ -188,7 +198,9 @@ def approx_distinct_authors(posts: DataFrame, post_comments: DataFrame, rsd: flo
 
 
 def reported_vs_landed_comments(posts: DataFrame, post_comments: DataFrame) -> DataFrame:
-    """Per post: the comment count the service reports (latest retrieval), the comments and placeholders actually landed, and the gap."""
+    """Per post: the comment count the service reports (latest retrieval), the comments and
+    placeholders actually landed, and the gap.
+    """
     latest = latest_posts(posts, ["num_comments"]).select("post_id", F.col("num_comments").alias("reported"))
     landed = distinct_comments(post_comments, ["post_id", "is_stub"]).groupBy("post_id").agg(
         F.count(F.when(~F.col("is_stub"), 1)).alias("landed"),
@@ -206,7 +218,9 @@ def reported_vs_landed_comments(posts: DataFrame, post_comments: DataFrame) -> D
 
 
 def link_hosts_in_comments(posts: DataFrame, post_comments: DataFrame) -> DataFrame:
-    """Per community and host: links in comment bodies pointing there, and comments with at least one such link."""
+    """Per community and host: links in comment bodies pointing there, and comments with at
+    least one such link.
+    """
     comments = community_comments(post_comments, posts, ["body"]).where(F.col("body").isNotNull())
     links = comments.select(
         "community_id", "comment_id", F.explode(tx.link_hosts(F.lower(F.col("body")))).alias("host")

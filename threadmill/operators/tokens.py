@@ -37,7 +37,9 @@ def _post_token_counts(posts: DataFrame, pattern: str = tx.ASCII_WORD) -> DataFr
 
 
 def token_frequencies_by_community(posts: DataFrame) -> DataFrame:
-    """Per community and content word of post bodies: total occurrences and posts containing it."""
+    """Per community and content word of post bodies: total occurrences and posts containing
+    it.
+    """
     return (
         _post_token_counts(posts)
         .groupBy("community_id", "token")
@@ -78,7 +80,9 @@ def topic_model_vocabulary(posts: DataFrame, min_df: int = 5) -> DataFrame:
 
 
 def top_tokens_per_community_week(posts: DataFrame, n: int = 10) -> DataFrame:
-    """The n content words used in most posts of each community and week (Monday start), ties by occurrences then word."""
+    """The n content words used in most posts of each community and week (Monday start), ties
+    by occurrences then word.
+    """
     counts = (
         _post_token_counts(posts)
         .withColumn("week_start", utc_week_start(F.col("created_utc")))
@@ -116,7 +120,9 @@ def kept_comment_tokens(post_comments: DataFrame, prefixes: Sequence[str] | Data
 
 
 def comment_token_frequencies(post_comments: DataFrame, prefixes: Sequence[str] | DataFrame) -> DataFrame:
-    """Per content word of kept comments: occurrences, comments containing it and distinct posts among those."""
+    """Per content word of kept comments: occurrences, comments containing it and distinct
+    posts among those.
+    """
     per_comment = (
         kept_comment_tokens(post_comments, prefixes)
         .select("comment_id", "post_id", F.explode("tokens").alias("token"))
@@ -146,7 +152,9 @@ def approx_top_tokens(post_comments: DataFrame, prefixes: Sequence[str] | DataFr
 
 
 def unicode_token_frequencies(posts: DataFrame) -> DataFrame:
-    """Post word counts with the Unicode word pattern, so accented, Arabic and other scripts stay whole."""
+    """Post word counts with the Unicode word pattern, so accented, Arabic and other scripts
+    stay whole.
+    """
     per_post = (
         post_tokens(posts, tx.UNICODE_WORD)
         .select("post_id", F.explode("tokens").alias("token"))
