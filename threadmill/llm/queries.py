@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.llm import (
@@ -82,13 +82,17 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 TOXIC_FROM = 0.7
 
 
+def held_out() -> Column:
+    """Whether a document is kept from training: one in three, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def toxicity_model(spark: SparkSession, folder: str):
     """The toxicity model learned from the labelled documents that are not held out."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~HELD_OUT)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
     labels = toxicity.labelled_rows(labels, "doc_id", "toxic")
     # At most ``toxicity.TRAINING_DOCUMENTS`` ids with a label each.
     rows = documents(spark, folder).select("doc_id", "text").join(F.broadcast(labels), "doc_id")
@@ -101,7 +105,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(documents(spark, folder).select("doc_id", "text"), model)
     return scored.select(
         "doc_id",
-        F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"),
+        F.coalesce(held_out(), F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
