@@ -26,7 +26,7 @@ from threadmill.session import cut_lineage
 
 NEIGHBOURS = 16
 ROUNDS = 3
-PART_VECTORS = 2048
+PART_VECTORS = 4096
 QUERY_BLOCK = 512
 WALK_ROUNDS = 3
 EXPANDED = 16
@@ -165,9 +165,11 @@ def search(vectors: DataFrame, graph: DataFrame, queries: DataFrame, k: int) ->
     fetched_before = None
     found = None
     for _ in range(WALK_ROUNDS):
-        # The vectors reached and their neighbours.
         reached = frontier.join(links, "node").select("block", F.col("near").alias("node")).distinct()
-        reached = reached.union(reached.join(links, "node").select("block", F.col("near").alias("node"))).distinct()
+        if found is None:
+            # To start with, the neighbours' neighbours too.
+            further = reached.join(links, "node").select("block", F.col("near").alias("node"))
+            reached = reached.union(further).distinct()
         if fetched_before is not None:
             reached = reached.join(fetched_before, ["block", "node"], "left_anti")
         reached = cut_lineage(reached, "walk")

@@ -8,7 +8,7 @@ decides for many others at once.  Inside a region, every member is compared with
 * a member near the pivot and one far from it can only be linked if their distances to the pivot
   differ by no more than the join distance.  Near members outside this window are done;
 * the rest of the region, with the near members in the window, is joined again in the same way
-  with more pivots, until nothing is undecided.
+  with more pivots, until its members are all in one class or all compared.
 
 Natural texts are almost all at distance one from each other, where pivots alone cannot tell
 them apart and every document would fall into every region's window.  The first regions are
@@ -24,6 +24,7 @@ n-grams are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,7 @@ from threadmill.session import cut_lineage
 FREQUENT_GRAMS = 200_000
 # An n-gram is noted as frequent where this share of a batch of texts holds it.
 FREQUENT_SHARE = 0.001
-PIVOTS_PER_ROUND = 8
+PIVOTS_PER_ROUND = 4
 
 
 def gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -101,7 +102,7 @@ def document_nodes(df: DataFrame, doc_id: str, text: str, n: int) -> tuple[DataF
 
 
 def region_members(df: DataFrame, text: str, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """The regions that each node joins: ``region`` (a shared n-gram), ``node``, ``size``."""
+    """The regions that each node joins: ``region`` (a shared n-gram), ``node``, ``size``, and the n-gram's ``place``."""
     order = np.argsort(frequent)
     shared = df.sparkSession.sparkContext.broadcast((frequent[order], order))
 
@@ -132,11 +133,12 @@ def region_members(df: DataFrame, text: str, n: int, percent: int, frequent: np.
                         pa.array(np.concatenate(regions).view(np.int64)),
                         pa.array(np.repeat(nodes, counts)),
                         pa.array(np.repeat(sizes, counts)),
+                        pa.array(np.concatenate([np.arange(c) for c in counts])),
                     ],
-                    names=["region", "node", "size"],
+                    names=["region", "node", "size", "place"],
                 )
 
-    return df.select(text).mapInArrow(run, "region long, node long, size long")
+    return df.select(text).mapInArrow(run, "region long, node long, size long, place long")
 
 
 def compare(pairs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
@@ -171,54 +173,95 @@ def _node_texts(df: DataFrame, docs: DataFrame, nodes: DataFrame, doc_id: str, t
     return rows.join(place, same).select("node", "text")
 
 
-def similar_links(
+def _with_partners(members: DataFrame, percent: int) -> DataFrame:
+    """The members of regions that some other member may link with, by size and place.
+
+    What stands behind the region's n-gram must reach the least that the two sets need in common,
+    which is least for a small partner.  Partners are at most one class of sizes away.
+    """
+    classed = members.withColumn("class", F.floor(F.log(F.col("size").cast("double")) / -math.log(percent / 100)))
+    least = classed.groupBy("region", "class").agg(F.min("size").alias("least"))
+    near = least.select("region", F.explode(F.array(*[F.col("class") + d for d in (-1, 0, 1)])).alias("class"), "least")
+    near = near.groupBy("region", "class").agg(F.min("least").alias("least"))
+    reaches = (100 + percent) * (F.col("size") - F.col("place")) >= percent * (F.col("size") + F.col("least"))
+    return classed.join(near, ["region", "class"]).where(reaches).select("region", "node", "size", "place")
+
+
+def similar_classes(
     df: DataFrame, docs: DataFrame, frequent: np.ndarray, doc_id: str, text: str, n: int, percent: int
 ) -> DataFrame:
-    """Links ``a``, ``b`` between nodes that join all nodes of a class."""
+    """The class of every node that links with another: ``node``, ``label``."""
     members = region_members(df, text, n, percent, frequent)
-    pivot = F.min(F.struct("node", "size"))
-    # The first pivot of every region is its smallest node, found where the region's rows are sorted.
+    # A document with few n-grams before the shared one has little of its own and is close to many
+    # others: such documents are the pivots.
+    pivot = F.min(F.struct("place", "node", "size"))
     in_region = Window.partitionBy("region")
     regions = members.withColumns({"pivot": pivot.over(in_region), "members": F.count("*").over(in_region)})
     regions = regions.where("members > 1 and node <> pivot.node").select(
-        "region", "node", "size", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size"), "members"
+        "region",
+        "node",
+        "size",
+        "place",
+        F.col("pivot.node").alias("pivot"),
+        F.col("pivot.size").alias("pivot_size"),
+        F.col("pivot.place").alias("pivot_place"),
+        "members",
     )
+    # Where the region's n-gram is the first that two sets share, they have no more in common than
+    # what stands behind it.  Every pair that links passes this in the region of its first one.
+    behind = F.least(F.col("size") - F.col("place"), F.col("pivot_size") - F.col("pivot_place"))
+    possible = (100 + percent) * behind >= percent * (F.col("size") + F.col("pivot_size"))
     tried = cut_lineage(regions, "similarity-regions")
     nodes = tried.select("node").union(tried.select("pivot")).distinct()
     texts = cut_lineage(_node_texts(df, docs, nodes, doc_id, text), "similarity-texts")
-    links, pivots, reach = [], PIVOTS_PER_ROUND, 1 - percent / 100
+    rest = tried.where("members > 2").select("region", "node", "size", "place")
+    used = tried.select("region", F.col("pivot").alias("node"))
+    links, pivots, reach = None, PIVOTS_PER_ROUND, 1 - percent / 100
     while True:
         pair = [F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")]
         small, large = F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
         # Sets of too different sizes cannot link; their sizes bound the distance from below.
-        comparable = 100 * small >= percent * large
+        comparable = possible & (100 * small >= percent * large)
         compared = cut_lineage(compare(tried.where(comparable).select(*pair).distinct(), texts, n), "similarity-pairs")
         near = F.coalesce(100 * F.col("common") >= percent * F.col("all"), F.lit(False))
-        links.append(compared.where(near).select("a", "b"))
-        rest = tried.where("members > 2").withColumns({"a": pair[0], "b": pair[1]})
+        found = compared.where(near).select("a", "b")
+        links = found if links is None else links.unionByName(found)
+        labels = cut_lineage(connected_components(links), "similarity-labels")
+        # A region is decided when all its members are in one class.
+        label = F.coalesce("label", "node")
+        classes = rest.join(labels, "node", "left").groupBy("region").agg(F.min(label).alias("low"), F.max(label).alias("high"))
+        rest = cut_lineage(rest.join(classes.where("low <> high").select("region"), "region"), "similarity-regions")
         if rest.isEmpty():
-            break
+            return labels
         distance = F.coalesce(1 - F.col("common") / F.col("all"), 1 - small / large)
-        measured = rest.join(compared.distinct(), ["a", "b"], "left").withColumns({"near": near, "distance": distance})
-        measured = cut_lineage(measured.select("region", "node", "size", "pivot", "near", "distance"), "similarity-regions")
+        measured = tried.join(rest.select("region").distinct(), "region").withColumns({"a": pair[0], "b": pair[1]})
+        measured = measured.join(compared.distinct(), ["a", "b"], "left").withColumns({"near": near, "distance": distance})
+        measured = cut_lineage(measured.select("region", "node", "pivot", "near", "distance"), "similarity-regions")
         far = measured.where("not near").groupBy("region", "pivot").agg(F.min("distance").alias("far"))
-        done = F.col("near") & (F.col("far").isNull() | (F.col("distance") < F.col("far") - reach - 1e-9))
-        left = measured.join(far, ["region", "pivot"], "left").groupBy("region", "node", "size")
-        left = left.agg(F.max(done).alias("done")).where("not done").drop("done")
-        used = measured.select("region", F.col("pivot").alias("node")).distinct()
-        left = cut_lineage(left.join(used, ["region", "node"], "left_anti"), "similarity-regions")
-        counts = left.groupBy("region").count().where("count > 1")
-        chosen = top_n_within(left.join(counts, "region"), ["region"], [F.col("node")], pivots)
-        chosen = chosen.select("region", F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), "rank", "count")
-        # Pivots are compared with all members behind them, other pivots included.
-        tried = left.join(chosen, "region").where("node <> pivot")
-        tried = tried.withColumn("members", F.when(F.col("count") > pivots + 1, F.col("count")).otherwise(2)).drop("count", "rank")
-        tried = cut_lineage(tried, "similarity-regions")
+        outside = F.col("far").isNull() | (F.col("distance") < F.col("far") - reach - 1e-9)
+        # A member that was not compared may be as close to the pivot as the window reaches.
+        complete = measured.groupBy("region", "pivot").count().join(
+            rest.groupBy("region").agg(F.count("*").alias("members")), "region"
+        )
+        complete = complete.where("count >= members - 1").select("region", "pivot")
+        done = measured.where("near").join(complete, ["region", "pivot"]).join(far, ["region", "pivot"], "left")
+        done = done.where(outside).select("region", "node")
+        rest = rest.join(done.union(used).distinct(), ["region", "node"], "left_anti")
+        rest = cut_lineage(_with_partners(rest, percent), "similarity-regions")
+        counts = rest.groupBy("region").count().where("count > 1")
+        rest = cut_lineage(rest.join(counts, "region"), "similarity-regions")
+        chosen = top_n_within(rest, ["region"], [F.col("place"), F.col("node")], pivots).select(
+            "region",
+            F.col("node").alias("pivot"),
+            F.col("size").alias("pivot_size"),
+            F.col("place").alias("pivot_place"),
+        )
+        used = chosen.select("region", F.col("pivot").alias("node"))
+        tried = rest.join(chosen, "region").where(F.col("node") != F.col("pivot")).where(possible)
+        tried = cut_lineage(tried.drop("count"), "similarity-regions")
+        # With one member at most besides the pivots, this round compares all pairs.
+        rest = rest.where(F.col("count") > pivots + 1).drop("count")
         pivots *= PIVOTS_PER_ROUND
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionByName(more)
-    return out
 
 
 def join_similar(
@@ -230,7 +273,7 @@ def join_similar(
     common; ``component_id`` is the smallest document id that links reach, itself included.
     """
     docs, frequent = document_nodes(df, doc_id, text, n)
-    labels = connected_components(similar_links(df, docs, frequent, doc_id, text, n, percent))
+    labels = similar_classes(df, docs, frequent, doc_id, text, n, percent)
     labelled = docs.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     classes = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(classes, "label", "left").select(
