@@ -7,8 +7,8 @@ pieces are encoded once (and remembered for later batches), and ids are gathered
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,10 @@ import pyarrow.compute as pc
 
 from threadmill.llm.words import blocks, text_buffers
 
-BLOCK_BYTES = 16 << 20
-REMEMBERED_PIECES = 1_000_000
+BLOCK_BYTES = 8 << 20
+# Pieces that a worker keeps the ids of, some 200 bytes each.
+REMEMBERED_PIECES = 500_000
+PIECES_AT_ONCE = 20_000
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -41,15 +43,16 @@ class PieceEncoder:
         glued: Callable[[str], bool] | None = None,
     ):
         self.encode, self.keep_space, self.glued = encode, keep_space, glued
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # the ids as 32-bit integers
 
-    def _ids_of(self, pieces: list[str]) -> list[list[int]]:
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
         known = self.known
         new = [p for p in pieces if p not in known]
-        if new:
-            known.update(zip(new, self.encode(new), strict=True))
+        for start in range(0, len(new), PIECES_AT_ONCE):
+            part = new[start : start + PIECES_AT_ONCE]
+            known.update((p, array("i", ids).tobytes()) for p, ids in zip(part, self.encode(part), strict=True))
         return [known[p] for p in pieces]
 
     def _block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,8 +75,8 @@ class PieceEncoder:
             code = (np.cumsum(used) - 1)[code]
             names = [" " + names[c >> 1] if c & 1 else names[c >> 1] for c in np.flatnonzero(used).tolist()]
         ids = self._ids_of(names)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         counts = lengths[code]
         out = gather(flat, (np.cumsum(lengths) - lengths)[code], counts)
         ends = np.concatenate([[0], np.cumsum(counts)])[at]
