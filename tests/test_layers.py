@@ -150,3 +150,10 @@ def test_silver_join_path_equals_inline_path(spark, monkeypatch):
     joined = layers.silver_layer(bronze, t.communities)
     assert joined.columns == inline.columns
     assert oracle.normalized(joined.collect()) == oracle.normalized(inline.collect())
+
+
+def test_times_out_of_range_become_null(spark):
+    times = [1.7e15, 1e300, -1e300, float("nan"), None, 1767225600.9, -1.5]
+    df = spark.createDataFrame([(t,) for t in times], "t double")
+    got = df.select(layers.normalize_timestamp(F.col("t")).cast("long").alias("s")).collect()
+    assert [r.s for r in got] == [None, None, None, None, None, 1767225600, -2]

@@ -120,3 +120,11 @@ def test_refining_twice_leaves_the_rows_of_one_run(spark, scratch):
     presence = refine.layer_presence(spark, first)
     assert presence.where("not (in_bronze and in_silver and in_gold)").count() == 0
     assert presence.count() == counts["bronze"]
+
+
+def test_keyed_store_gets_the_batch_columns_only(spark, monkeypatch):
+    df = spark.createDataFrame([("k1", 1)], "id string, v int")
+    written, write = [], type(df).write
+    monkeypatch.setattr(type(df), "write", property(lambda self: written.append(self.columns) or write.fget(self)))
+    append_batch(df, None, 3, fmt="noop")
+    assert written == [["id", "v"]]

@@ -7,6 +7,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Epoch seconds of the first and the last second that a timestamp's calendar holds, 0001 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def instant(epoch_seconds: Column) -> Column:
+    """The UTC instant; null for null and for times outside the years 1 to 9999.
+
+    A single time in another unit, such as microseconds, must not end a job.
+    """
+    inside = (epoch_seconds >= FIRST_SECOND) & (epoch_seconds <= LAST_SECOND)
+    return F.when(inside, F.timestamp_seconds(epoch_seconds))
+
+
 def utc_day(epoch_seconds: Column) -> Column:
     """The UTC date holding the instant."""
     return F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import text as tx
 from threadmill.functions.message_json import decode_comment_list
+from threadmill.functions.time import instant
 from threadmill.operators.messages import assign_row_id, decode_messages, distinct_records
 from threadmill.schemas import BRONZE, GOLD, SILVER
 
@@ -116,8 +117,11 @@ def strip_comment_links(comments: Column, enabled: bool = True) -> Column:
 
 
 def normalize_timestamp(created_utc: Column) -> Column:
-    """Epoch seconds (a 64-bit double) to a UTC instant in whole seconds; null stays null."""
-    return F.timestamp_seconds(F.floor(created_utc))
+    """Epoch seconds (a 64-bit double) to a UTC instant in whole seconds.
+
+    Null stays null, and a time outside the years 1 to 9999 becomes null.
+    """
+    return F.date_trunc("second", instant(created_utc))
 
 
 def silver_layer(

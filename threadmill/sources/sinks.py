@@ -31,12 +31,12 @@ def append_batch(
     """Append one batch to a table; writing the same ``batch_id`` again replaces it.
 
     For file formats the table is partitioned by ``batch_id`` and only that partition is
-    overwritten.  Other formats (such as a Cassandra table keyed by id) upsert natively and
-    get a plain append.
+    overwritten.  Other formats (such as a Cassandra table keyed by id) upsert natively: they
+    get a plain append of the batch's own columns, which are those that their tables declare.
     """
     options = dict(options or {})
-    rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
     if fmt in FILE_FORMATS:
+        rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         (
             rows.write.format(fmt)
             .options(**options)
@@ -46,7 +46,7 @@ def append_batch(
             .save(path)
         )
     else:
-        writer = rows.write.format(fmt).options(**options).mode("append")
+        writer = df.write.format(fmt).options(**options).mode("append")
         if path:
             writer.save(path)
         else:
