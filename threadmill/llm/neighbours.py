@@ -26,7 +26,7 @@ from threadmill.session import cut_lineage
 
 NEIGHBOURS = 16
 ROUNDS = 3
-PART_VECTORS = 4096
+PART_VECTORS = 2048
 QUERY_BLOCK = 512
 WALK_ROUNDS = 3
 EXPANDED = 16
@@ -166,10 +166,9 @@ def search(vectors: DataFrame, graph: DataFrame, queries: DataFrame, k: int) ->
     found = None
     for _ in range(WALK_ROUNDS):
         reached = frontier.join(links, "node").select("block", F.col("near").alias("node")).distinct()
-        if found is None:
-            # To start with, the neighbours' neighbours too.
-            further = reached.join(links, "node").select("block", F.col("near").alias("node"))
-            reached = reached.union(further).distinct()
+        # The neighbours' neighbours too: lists of scattered vectors lead on by chance only.
+        further = reached.join(links, "node").select("block", F.col("near").alias("node"))
+        reached = reached.union(further).distinct()
         if fetched_before is not None:
             reached = reached.join(fetched_before, ["block", "node"], "left_anti")
         reached = cut_lineage(reached, "walk")
