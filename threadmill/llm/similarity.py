@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.llm.components import connected_components
@@ -41,7 +41,7 @@ from threadmill.session import cut_lineage
 FREQUENT_GRAMS = 200_000
 # An n-gram is noted as frequent where this share of a batch of texts holds it.
 FREQUENT_SHARE = 0.001
-PIVOTS_PER_ROUND = 4
+PIVOTS_PER_ROUND = 8
 
 
 def gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -70,6 +70,16 @@ def node_of(grams: np.ndarray) -> int:
     return int(mix(total.reshape(1)).view(np.int64)[0])
 
 
+def odd_buckets(grams: np.ndarray) -> np.ndarray:
+    """A bit for each hash bucket: whether it holds an odd number of the n-grams, 64 bits in a number.
+
+    There are at least as many buckets as n-grams, and the number of buckets is a power of two.
+    """
+    buckets = max(64, 1 << (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def document_nodes(df: DataFrame, doc_id: str, text: str, n: int) -> tuple[DataFrame, np.ndarray]:
     """Each row's ``doc_id``, text hash, ``node`` and set ``size``; and the frequent n-grams, rarest first."""
 
@@ -141,8 +151,23 @@ def region_members(df: DataFrame, text: str, n: int, percent: int, frequent: np.
     return df.select(text).mapInArrow(run, "region long, node long, size long, place long")
 
 
-def compare(pairs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
-    """The exact set comparison of node pairs ``a``, ``b``: adds ``common`` and ``all``."""
+def _different_buckets(a: Column, b: Column) -> Column:
+    """In how many buckets ``odd_buckets`` of two sets differ: at least so many n-grams are in one set only.
+
+    Sets that may link need bucket numbers at most a factor of two apart; the longer row is folded.
+    """
+    half = lambda x, at: F.slice(x, at, F.greatest(F.size(x) / 2, F.lit(1)).cast("int"))
+    fold = lambda x: F.zip_with(half(x, F.lit(1)), half(x, (F.size(x) / 2 + 1).cast("int")), lambda p, q: p.bitwiseXOR(q))
+    a, b = F.when(F.size(a) > F.size(b), fold(a)).otherwise(a), F.when(F.size(b) > F.size(a), fold(b)).otherwise(b)
+    return F.aggregate(F.zip_with(a, b, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda x, y: x + y)
+
+
+def compare(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Set comparison of node pairs ``a``, ``b``: adds ``common`` and ``all``.
+
+    The sets' bucket bits bound their similarity from above.  Pairs that cannot link by this bound
+    keep it as their ratio of ``common`` to ``all``; for all others the texts are compared exactly.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,24 +178,46 @@ def compare(pairs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
                 new = [(x, i) for x, i in zip(names.tolist(), first.tolist(), strict=True) if x not in sets]
                 found = gram_sets(batch.column(column).take(pa.array([i for _, i in new], pa.int64())), n)
                 sets.update(zip((x for x, _ in new), found, strict=True))
-            total = np.array([len(np.union1d(sets[x], sets[y])) for x, y in zip(a.tolist(), b.tolist(), strict=True)])
-            sizes = np.array([len(sets[x]) + len(sets[y]) for x, y in zip(a.tolist(), b.tolist(), strict=True)])
+            common = [len(np.intersect1d(sets[x], sets[y], assume_unique=True)) for x, y in zip(a.tolist(), b.tolist(), strict=True)]
+            sizes = [len(sets[x]) + len(sets[y]) for x, y in zip(a.tolist(), b.tolist(), strict=True)]
+            common = np.array(common, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes - total), pa.array(total)], names=["a", "b", "common", "all"]
+                [batch.column(0), batch.column(1), pa.array(common), pa.array(np.array(sizes, np.int64) - common)],
+                names=["a", "b", "common", "all"],
             )
 
+    bits = lambda name: texts.select(F.col("node").alias(name), F.struct("size", "odd").alias(f"set_{name}"))
+    bounded = pairs.join(bits("a"), "a").join(bits("b"), "b")
+    bounded = bounded.withColumn("differ", _different_buckets(F.col("set_a.odd"), F.col("set_b.odd")))
+    sizes = F.col("set_a.size") + F.col("set_b.size")
+    # Twice the greatest possible intersection and twice the least possible union.
+    bounded = bounded.select("a", "b", (sizes - F.col("differ")).alias("common"), (sizes + F.col("differ")).alias("all"))
+    bounded = cut_lineage(bounded, "similarity-bounds")
+    may_link = 100 * F.col("common") >= percent * F.col("all")
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    return joined.mapInArrow(run, "a long, b long, common long, all long")
+    joined = bounded.where(may_link).select("a", "b").join(side("a"), "a").join(side("b"), "b")
+    exact = joined.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long, common long, all long")
+    return exact.unionByName(bounded.where(~may_link))
+
 
+def _node_texts(df: DataFrame, docs: DataFrame, nodes: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
+    """One text of each of the given nodes, with its set's ``size`` and ``odd_buckets``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, odd = [], []
+            for grams in gram_sets(batch.column(1), n):
+                sizes.append(len(grams))
+                odd.append(odd_buckets(grams))
+            columns = [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(odd, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "text", "size", "odd"])
 
-def _node_texts(df: DataFrame, docs: DataFrame, nodes: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One text of each of the given nodes."""
     place = docs.where("node is not null").groupBy("node").agg(F.min(F.struct("hash", "doc_id")).alias("p"))
     place = place.join(nodes, "node").select("node", F.col("p.hash").alias("_hash"), F.col("p.doc_id").alias("_id"))
     rows = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     same = (F.xxhash64("text") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return rows.join(place, same).select("node", "text")
+    found = rows.join(place, same).select("node", "text")
+    return found.mapInArrow(run, "node long, text string, size long, odd array<long>")
 
 
 def _with_partners(members: DataFrame, percent: int) -> DataFrame:
@@ -206,6 +253,7 @@ def similar_classes(
         F.col("pivot.size").alias("pivot_size"),
         F.col("pivot.place").alias("pivot_place"),
         "members",
+        F.lit(False).alias("linked"),
     )
     # Where the region's n-gram is the first that two sets share, they have no more in common than
     # what stands behind it.  Every pair that links passes this in the region of its first one.
@@ -213,7 +261,7 @@ def similar_classes(
     possible = (100 + percent) * behind >= percent * (F.col("size") + F.col("pivot_size"))
     tried = cut_lineage(regions, "similarity-regions")
     nodes = tried.select("node").union(tried.select("pivot")).distinct()
-    texts = cut_lineage(_node_texts(df, docs, nodes, doc_id, text), "similarity-texts")
+    texts = cut_lineage(_node_texts(df, docs, nodes, doc_id, text, n), "similarity-texts")
     rest = tried.where("members > 2").select("region", "node", "size", "place")
     used = tried.select("region", F.col("pivot").alias("node"))
     links, pivots, reach = None, PIVOTS_PER_ROUND, 1 - percent / 100
@@ -221,12 +269,13 @@ def similar_classes(
         pair = [F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")]
         small, large = F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
         # Sets of too different sizes cannot link; their sizes bound the distance from below.
-        comparable = possible & (100 * small >= percent * large)
-        compared = cut_lineage(compare(tried.where(comparable).select(*pair).distinct(), texts, n), "similarity-pairs")
+        comparable = possible & (100 * small >= percent * large) & ~F.col("linked")
+        compared = cut_lineage(compare(tried.where(comparable).select(*pair).distinct(), texts, n, percent), "similarity-pairs")
         near = F.coalesce(100 * F.col("common") >= percent * F.col("all"), F.lit(False))
         found = compared.where(near).select("a", "b")
-        links = found if links is None else links.unionByName(found)
-        labels = cut_lineage(connected_components(links), "similarity-labels")
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = cut_lineage(connected_components(links), "similarity-labels")
         # A region is decided when all its members are in one class.
         label = F.coalesce("label", "node")
         classes = rest.join(labels, "node", "left").groupBy("region").agg(F.min(label).alias("low"), F.max(label).alias("high"))
@@ -236,8 +285,9 @@ def similar_classes(
         distance = F.coalesce(1 - F.col("common") / F.col("all"), 1 - small / large)
         measured = tried.join(rest.select("region").distinct(), "region").withColumns({"a": pair[0], "b": pair[1]})
         measured = measured.join(compared.distinct(), ["a", "b"], "left").withColumns({"near": near, "distance": distance})
-        measured = cut_lineage(measured.select("region", "node", "pivot", "near", "distance"), "similarity-regions")
-        far = measured.where("not near").groupBy("region", "pivot").agg(F.min("distance").alias("far"))
+        measured = cut_lineage(measured.select("region", "node", "pivot", "near", "distance", "linked"), "similarity-regions")
+        # Members of the pivot's own class need no comparison with those near the pivot.
+        far = measured.where("not near and not linked").groupBy("region", "pivot").agg(F.min("distance").alias("far"))
         outside = F.col("far").isNull() | (F.col("distance") < F.col("far") - reach - 1e-9)
         # A member that was not compared may be as close to the pivot as the window reaches.
         complete = measured.groupBy("region", "pivot").count().join(
@@ -248,19 +298,27 @@ def similar_classes(
         done = done.where(outside).select("region", "node")
         rest = rest.join(done.union(used).distinct(), ["region", "node"], "left_anti")
         rest = cut_lineage(_with_partners(rest, percent), "similarity-regions")
-        counts = rest.groupBy("region").count().where("count > 1")
-        rest = cut_lineage(rest.join(counts, "region"), "similarity-regions")
-        chosen = top_n_within(rest, ["region"], [F.col("place"), F.col("node")], pivots).select(
+        # Without its earlier pivots, a region may hold one class only.
+        rest = rest.join(labels, "node", "left")
+        counts = rest.groupBy("region").agg(F.count("*").alias("count"), F.min(label).alias("low"), F.max(label).alias("high"))
+        rest = cut_lineage(rest.join(counts.where("low <> high").drop("low", "high"), "region"), "similarity-regions")
+        if rest.isEmpty():
+            return labels
+        # Members without a link come first: once they are compared, the others are often one class.
+        order = [F.col("label").isNotNull(), F.col("place"), F.col("node")]
+        chosen = top_n_within(rest, ["region"], order, pivots).select(
             "region",
             F.col("node").alias("pivot"),
+            F.col("label").alias("pivot_label"),
             F.col("size").alias("pivot_size"),
             F.col("place").alias("pivot_place"),
         )
         used = chosen.select("region", F.col("pivot").alias("node"))
         tried = rest.join(chosen, "region").where(F.col("node") != F.col("pivot")).where(possible)
-        tried = cut_lineage(tried.drop("count"), "similarity-regions")
+        tried = tried.withColumn("linked", F.coalesce(F.col("label") == F.col("pivot_label"), F.lit(False)))
+        tried = cut_lineage(tried.drop("count", "label", "pivot_label"), "similarity-regions")
         # With one member at most besides the pivots, this round compares all pairs.
-        rest = rest.where(F.col("count") > pivots + 1).drop("count")
+        rest = rest.where(F.col("count") > pivots + 1).drop("count", "label")
         pivots *= PIVOTS_PER_ROUND
 
 
