@@ -179,3 +179,12 @@ def test_invalid_utf8_becomes_replacement_characters(spark):
     df = spark.createDataFrame(rows, TOPIC_ENVELOPE)
     text = df.select(messages.value_text(F.col("value"))).first()[0]
     assert text == "ok �� end"
+
+
+def test_text_behind_the_object_is_refused_and_a_repeated_key_counts_last(spark):
+    texts = ['{"title":"a"} x', '{"title":"a"}]', '{"title":"a"},{"title":"b"}', '{"title":"a","title":"b"}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = mj.with_message(df, "t").select(F.col("_v.title").cast("string")).collect()
+    assert [r[0] for r in got] == [None, None, None, "b"]
+    lists = spark.createDataFrame([('[{"body":"a"}] x',), ('[{"body":"a"}]',)], "t string")
+    assert [r[0] is None for r in lists.select(mj.decode_comment_list(F.col("t"))).collect()] == [True, False]

@@ -1,6 +1,11 @@
 """Rules for reading post messages out of JSON text, on Spark's variant type.
 
-Two readers share one parse (``try_parse_json``):
+A message is parsed once into a struct that holds a variant for each scalar field and one for
+each comment, so that no limit on a single variant's size applies to a whole message.  Text is
+read as the first of two list elements, the second being null: text that holds anything behind
+its JSON value gives another list and is refused.  Of a repeated key the last value counts.
+
+Two readers share this parse:
 
 * the lenient decoder of the layers: a field takes its key's value when the JSON type fits
   the declared type, and is null otherwise, exactly as a typed JSON reader would leave it;
@@ -27,9 +32,23 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _COMMENT_KEYS = (("body", "b"), ("score", "s"), ("created_utc", "c"))
 
 
-def parse(text: Column) -> Column:
-    """JSON text to a variant; null when the text is null, empty or not JSON."""
-    return F.try_parse_json(text)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MESSAGE = ", ".join(f"{name}: {'array<variant>' if name == 'comments' else 'variant'}" for name in MESSAGE_FIELDS)
+
+
+def _parse_as(text: Column, schema: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT_JSON)
+
+
+def _only_value(parsed: Column) -> Column:
+    """The parsed value, when the text held one value and nothing else."""
+    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1)).isNull(), F.get(parsed, F.lit(0)))
+
+
+def with_message(df: DataFrame, text: str, out: str = "_v") -> DataFrame:
+    """Add column ``out``: the fields of the JSON object in ``text``; null when it is none."""
+    parsed = df.withColumn("_parsed", _parse_as(F.col(text), f"struct<{_MESSAGE}>"))
+    return parsed.withColumn(out, _only_value(F.col("_parsed"))).drop("_parsed")
 
 
 def _get(v: Column, key: str) -> Column:
@@ -46,15 +65,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
 
 
-def text_is_object(text: Column, v: Column) -> Column:
-    """True when ``text`` parsed (``v`` is its parse) and is a JSON object.
-
-    A JSON document is an object exactly when its first non-blank character is '{'; this
-    avoids walking a large message just to learn its type.
-    """
-    return F.coalesce(v.isNotNull() & (F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1) == "{"), F.lit(False))
-
-
 def _is_int(t: Column) -> Column:
     return t.isin(_INT_TYPES)
 
@@ -106,10 +116,6 @@ def strict_double(x: Column, t: Column) -> tuple[Column, Column]:
 # ---- comment lists -----------------------------------------------------------------------------
 
 
-def _list(x: Column) -> Column:
-    return F.try_variant_get(x, "$", "array<variant>")
-
-
 def typed_comments(items: Column) -> Column:
     """Each element as struct(obj, b, bt, s, st, c, ct): field variants and type names, once."""
     parts = F.transform(
@@ -125,9 +131,9 @@ def typed_comments(items: Column) -> Column:
     )
 
 
-def lenient_comments(x: Column) -> Column:
+def lenient_comments(items: Column) -> Column:
     return F.transform(
-        typed_comments(_list(x)),
+        typed_comments(items),
         lambda r: F.when(
             r["obj"],
             F.struct(
@@ -139,8 +145,8 @@ def lenient_comments(x: Column) -> Column:
     )
 
 
-def checked_comments(x: Column) -> Column:
-    """The list under ``x`` checked element by element: struct(ok, body, score, created_utc)."""
+def checked_comments(items: Column) -> Column:
+    """The listed comments checked element by element: struct(ok, body, score, created_utc)."""
 
     def check(r):
         body_ok, body = strict_string(r["b"], r["bt"])
@@ -153,24 +159,21 @@ def checked_comments(x: Column) -> Column:
             created.alias("created_utc"),
         )
 
-    return F.transform(typed_comments(_list(x)), check)
+    return F.transform(typed_comments(items), check)
 
 
 # ---- whole messages ----------------------------------------------------------------------------
 
 
-def decode_fields(v: Column, obj: Column) -> list[Column]:
-    """The seven message fields of a parsed value, each null unless its JSON type fits.
-
-    ``obj`` tells whether the value is a JSON object; if not, all seven are null.
-    """
+def decode_fields(v: Column) -> list[Column]:
+    """The seven fields of a parsed message, each null unless its JSON type fits."""
     scalar = {"category": lenient_string, "title": lenient_string, "score": lenient_int, "url": lenient_string,
               "created_utc": lenient_double, "post_body": lenient_string}
     out = []
     for name in MESSAGE_FIELDS:
-        x = _get(v, name)
+        x = v[name]
         value = lenient_comments(x) if name == "comments" else scalar[name](x, _type(x))
-        out.append(F.when(obj, value).alias(name))
+        out.append(value.alias(name))
     return out
 
 
@@ -180,7 +183,7 @@ def decode_comment_list(text: Column) -> Column:
     Null, or text that is not a JSON array, gives null; a missing key or a value of another
     type gives null for that field; extra keys are ignored; order is kept.
     """
-    return lenient_comments(parse(text))
+    return lenient_comments(_only_value(_parse_as(text, "array<variant>")))
 
 
 _STRICT = {
@@ -203,10 +206,10 @@ _WANTED = {
 }
 
 
-def validation(v: Column, obj: Column, checked: Column) -> Column:
-    """Validate a parsed value against the post model.
+def validation(text: Column, v: Column, checked: Column) -> Column:
+    """Validate a parsed message against the post model.
 
-    ``obj`` tells whether the value is a JSON object and ``checked`` is
+    ``v`` holds the fields of the JSON object in ``text`` and ``checked`` is
     ``checked_comments`` of its comments, computed once beforehand.  Returns
     ``struct<valid, failed_field, reason, message>`` where ``message`` holds the normalized
     seven fields of a valid post.  ``failed_field`` is 'value' when the value is not a JSON
@@ -222,16 +225,18 @@ def validation(v: Column, obj: Column, checked: Column) -> Column:
             )
             checks[name] = (ok, F.when(ok, value))
         else:
-            x = _get(v, name)
+            x = v[name]
             checks[name] = _STRICT[name](x, _type(x))
-    failed = F.when(~obj, F.lit("value"))
+    # Only rejected texts are parsed again, to name the reason.
+    again = F.try_parse_json(text)
+    failed = F.when(v.isNull(), F.lit("value"))
     reason = F.when(
-        ~obj,
-        F.when(v.isNull(), F.lit("value: null, empty or not JSON")).otherwise(F.lit("value: not a JSON object")),
+        v.isNull(),
+        F.when(again.isNull(), F.lit("value: null, empty or not JSON")).otherwise(F.lit("value: not a JSON object")),
     )
     for name in MESSAGE_FIELDS:
         ok = checks[name][0]
-        present = _get(v, name).isNotNull()
+        present = (_get(again, name) if name == "comments" else v[name]).isNotNull()
         failed = failed.when(~ok, F.lit(name))
         reason = reason.when(
             ~ok,
@@ -249,8 +254,7 @@ def with_validation(df: DataFrame, text: str, out: str = "_check") -> DataFrame:
 
     The parse and the checked comment list are projected first, so neither is computed twice.
     """
-    parsed = df.withColumn("_v", parse(F.col(text)))
-    parsed = parsed.withColumn("_obj", text_is_object(F.col(text), F.col("_v")))
-    parsed = parsed.withColumn("_checked", checked_comments(_get(F.col("_v"), "comments")))
-    checked = parsed.withColumn(out, validation(F.col("_v"), F.col("_obj"), F.col("_checked")))
-    return checked.drop("_v", "_obj", "_checked")
+    parsed = with_message(df, text)
+    parsed = parsed.withColumn("_checked", checked_comments(F.col("_v.comments")))
+    checked = parsed.withColumn(out, validation(F.col(text), F.col("_v"), F.col("_checked")))
+    return checked.drop("_v", "_checked")

@@ -37,11 +37,8 @@ def assign_row_id(records: DataFrame) -> DataFrame:
 
 
 def with_parsed_value(records: DataFrame) -> DataFrame:
-    """Add ``value_text``, its parse ``_v`` (variant; null when not JSON) and ``_obj``."""
-    parsed = records.withColumn("value_text", value_text(F.col("value"))).withColumn(
-        "_v", mj.parse(F.col("value_text"))
-    )
-    return parsed.withColumn("_obj", mj.text_is_object(F.col("value_text"), F.col("_v")))
+    """Add ``value_text``, and ``_v``, its message fields (null when it is no JSON object)."""
+    return mj.with_message(records.withColumn("value_text", value_text(F.col("value"))), "value_text")
 
 
 def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -52,7 +49,7 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFr
     """
     keep = ["partition", "offset"] if keep is None else keep
     parsed = with_parsed_value(records)
-    return parsed.select(*keep, *mj.decode_fields(F.col("_v"), F.col("_obj")))
+    return parsed.select(*keep, *mj.decode_fields(F.col("_v")))
 
 
 def validate_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -108,7 +105,7 @@ def encode_messages(records: DataFrame) -> DataFrame:
 def malformed_message_rows(records: DataFrame) -> DataFrame:
     """Records whose value is null, empty, not JSON or not a JSON object, with their layer id."""
     parsed = with_parsed_value(assign_row_id(distinct_records(records)))
-    return parsed.where(~F.col("_obj")).select("partition", "offset", "id", "value_text")
+    return parsed.where(F.col("_v").isNull()).select("partition", "offset", "id", "value_text")
 
 
 def message_reject_report(records: DataFrame) -> DataFrame:
