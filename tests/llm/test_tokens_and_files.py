@@ -1,5 +1,7 @@
 """Encoders against the tokenizer libraries, and round trips through token files and archives."""
 
+import gzip
+import io
 import os
 
 import numpy as np
@@ -86,6 +88,14 @@ def test_archives_give_each_page_once_however_they_are_split(spark, scratch, spl
         assert row.payload is None or len(row.payload) == row.payload_bytes
 
 
+def test_archive_reads_may_end_anywhere_in_a_record(monkeypatch):
+    records = [warc.record_bytes(i, "http://host.example", b"<p>page</p>" * i, None, "1970-01-01T00:00:00Z") for i in range(3)]
+    archive = b"".join(gzip.compress(r) for r in records)
+    for size in range(1, len(archive) + 1):
+        monkeypatch.setattr(warc, "CHUNK_BYTES", size)
+        assert list(warc.members(io.BytesIO(archive), 0, len(archive))) == records
+
+
 def test_empty_tables_give_no_rows(docs, spark, scratch):
     none = docs.where("false")
     manifest = token_files.write_token_files(none, scratch, read_tokenizer("word_bpe_49k.json"), end_id=1)

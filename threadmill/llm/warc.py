@@ -125,19 +125,15 @@ def members(source, start: int, end: int) -> Iterator[bytes]:
         if found < 0 or at + found >= end:
             return
         at, data = at + found, data[found:]
-        unpacker, parts, size = zlib.decompressobj(31), [], 0
+        unpacker, parts, head, chunk = zlib.decompressobj(31), [], b"", data
         try:
-            parts.append(unpacker.decompress(data))
-            size = len(parts[0])
-            while not unpacker.eof and (size >= 5 or not size):
-                if size and not parts[0].startswith(b"WARC/"):
+            while chunk:
+                parts.append(unpacker.decompress(chunk))
+                # A read may end anywhere in a member: its first bytes can come in several parts.
+                head += parts[-1][: 5 - len(head)]
+                if unpacker.eof or (len(head) == 5 and head != b"WARC/"):
                     break
                 chunk = source.read(CHUNK_BYTES)
-                if not chunk:
-                    break
-                data = chunk if size else data + chunk
-                parts.append(unpacker.decompress(chunk))
-                size += len(parts[-1])
             record = b"".join(parts)
         except zlib.error:
             record = b""
