@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from threadmill.llm import lines, mixing, neighbours, personal_data, search, similarity, toxicity
+from threadmill.llm import lines, mixing, neighbours, personal_data, queries, search, similarity, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -101,6 +101,14 @@ def test_search_equals_scoring_every_document(spark):
     assert search.search(frames[0].where("false"), frames[1], 5, "query_id").count() == 0
 
 
+def test_every_twentieth_document_is_searched_for(spark, scratch):
+    rows = [(i, None if i == 40 else f"word{i} pair{i // 2} common") for i in range(101)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.search_documents(spark, scratch).where("rank <= 2").collect()
+    assert sorted((x.query_id, x.rank, x.doc_id) for x in found if x.rank == 1) == [(i, 1, i) for i in (0, 20, 60, 80, 100)]
+    assert {x.doc_id for x in found if x.query_id == 60 and x.rank == 2} == {61}
+
+
 def test_neighbour_search_finds_nine_in_ten(spark):
     g = np.random.default_rng(1)
     vectors = g.normal(size=(9000, 16))

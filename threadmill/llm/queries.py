@@ -1,8 +1,7 @@
 """The operators of this subpackage applied to a folder of tables.
 
 Each function takes the session and the folder that holds ``documents.parquet``,
-``embeddings.parquet``, ``pages.parquet``, ``benchmark.parquet`` and ``labels.parquet``, and
-returns its whole result.  Tokenizer files are read from ``TOKENIZER_DIR``.
+``embeddings.parquet``, ``pages.parquet`` and ``labels.parquet``, and returns its whole result.  Tokenizer files are read from ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -137,9 +136,9 @@ RESULTS_PER_QUERY = 10
 
 
 def search_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that best match each benchmark passage."""
-    passages = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return search.search(documents(spark, folder), passages, RESULTS_PER_QUERY, "item_id")
+    """The documents that best match the text of every twentieth document, itself included."""
+    docs = documents(spark, folder)
+    return search.search(docs, docs.where("doc_id % 20 = 0"), RESULTS_PER_QUERY, "doc_id")
 
 
 def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
