@@ -78,6 +78,12 @@ def test_similarity_join_loses_no_link(spark, n, percent):
     assert sorted((tuple(x) for x in found), key=str) == classes(rows, n, percent)
 
 
+def test_a_node_joins_a_region_once_however_its_copies_lie(spark):
+    df = spark.createDataFrame([("a b c d e f g h",)] * 40, "text string").repartition(8)
+    members = similarity.region_members(df, "text", 2, 80, np.zeros(0, np.uint64)).collect()
+    assert len(members) == len(set(members)) == 2
+
+
 def test_search_equals_scoring_every_document(spark):
     r = random.Random(2)
     docs = [(i, " ".join(r.choice("abcdefghij") * r.randint(1, 2) for _ in range(r.randint(1, 40)))) for i in range(300)]

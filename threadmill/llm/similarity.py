@@ -148,7 +148,8 @@ def region_members(df: DataFrame, text: str, n: int, percent: int, frequent: np.
                     names=["region", "node", "size", "place"],
                 )
 
-    return df.select(text).mapInArrow(run, "region long, node long, size long, place long")
+    # Copies of a text may lie in several tasks.
+    return df.select(text).mapInArrow(run, "region long, node long, size long, place long").distinct()
 
 
 def _different_buckets(a: Column, b: Column) -> Column:
