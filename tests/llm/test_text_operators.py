@@ -44,6 +44,8 @@ def test_line_dedup_removes_all_later_runs_and_nothing_else(spark):
     rows = sorted(lines.remove_repeated_lines(df, min_words=7).collect())
     assert [x.text for x in rows] == without_repeats(texts, 7)
     assert {x.line for x in rows} == {"kept"}
+    again = sorted(lines.remove_repeated_lines(df.union(df.where("doc_id % 3 > 0 and text <> ''")), min_words=7).collect())
+    assert sorted(set(again)) == rows and len(again) > len(rows)
     assert lines.remove_repeated_lines(df.where("false")).count() == 0
 
 

@@ -41,10 +41,11 @@ def suffix_ranks(lines: DataFrame, levels: int) -> DataFrame:
     """Add ``rank0`` .. : the rank of the window of 2**k lines that starts at each line.
 
     ``lines`` has ``doc``, ``line`` and the two hashes ``h1`` and ``h2`` of the line.  Only lines
-    that occur more than once are returned; a window that occurs once has no rank.
+    that occur more than once are returned, each once; a window that occurs once has no rank.
     """
     ranked = _ranked(lines, ["h1", "h2"], "rank0").where("rank0 is not null").drop("h1", "h2")
-    ranked = cut_lineage(ranked, "suffixes")
+    # Rows that repeat are one document: windows must meet each of its lines once.
+    ranked = cut_lineage(ranked.dropDuplicates(["doc", "line"]), "suffixes")
     in_doc = Window.partitionBy("doc").orderBy("line")
     for k in range(1, levels):
         half, step = f"rank{k - 1}", 1 << (k - 1)
