@@ -30,10 +30,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    found = similarity.join_similar(docs).select(F.col("doc_id").alias("_id"), "component_id")
-    later = found.where("component_id <> _id").select("_id").distinct()
-    return docs.join(later, docs["doc_id"] == later["_id"], "left_anti")
+    """Keep one row of each group of near copies, the one with the smallest id (a null id last)."""
+    # Ids may repeat or be null: rows get a key of their own, written so that it stays the same.
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = similarity.join_similar(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("_row"))
+    first = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

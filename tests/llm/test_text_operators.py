@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from threadmill.llm import lines, mixing, neighbours, personal_data, queries, search, similarity, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,6 +87,14 @@ def test_a_node_joins_a_region_once_however_its_copies_lie(spark):
     assert len(members) == len(set(members)) == 2
 
 
+def test_one_row_of_near_copies_stays_whatever_their_ids(spark):
+    rows = [(2, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f")]
+    rows += [(None, "g h i j k l"), (None, "g h i j k l"), (3, ""), (3, ""), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, df, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[1], rows[4], *rows[6:]], key=str)
+
+
 def test_search_equals_scoring_every_document(spark):
     r = random.Random(2)
     docs = [(i, " ".join(r.choice("abcdefghij") * r.randint(1, 2) for _ in range(r.randint(1, 40)))) for i in range(300)]
