@@ -144,6 +144,24 @@ def test_neighbour_search_finds_nine_in_ten(spark):
     assert len(lists) == 90 and hits / 900 >= 0.9
 
 
+def test_a_task_compares_a_bounded_slice_of_vectors(spark, monkeypatch):
+    compare = neighbours._compare
+
+    def bounded(k):
+        def run(asked, fetched):
+            assert len(fetched) < 1000
+            return compare(k)(asked, fetched)
+
+        return run
+
+    monkeypatch.setattr(neighbours, "_compare", bounded)
+    monkeypatch.setattr(neighbours, "SLICE_VECTORS", 500, raising=False)
+    vectors = np.random.default_rng(2).normal(size=(3000, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<double>")
+    found = neighbours.search(df, neighbours.neighbour_graph(df), df.where("node % 20 = 0"), 5)
+    assert found.count() == 150 * 5
+
+
 def test_base_patterns_find_what_plain_expressions_find():
     r = random.Random(1)
     plain = [

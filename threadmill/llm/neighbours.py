@@ -6,7 +6,8 @@ so each list's members are compared with each other and the best pairs improve t
 part of the lists receives each vector that it needs once.
 
 Queries walk the graph greedily in blocks: each round fetches the neighbours of the best vectors
-found so far and compares them with all queries of the block.  Scores of results are computed
+found so far that were not followed yet, and compares them with all queries of the block, a slice
+of bounded size in each task.  The walk ends when all of the best were followed.  Scores of results are computed
 in double precision on the original vectors.
 
 Results: a vector that is null, zero or of another length than most, or that holds a null or
@@ -28,8 +29,10 @@ NEIGHBOURS = 16
 ROUNDS = 3
 PART_VECTORS = 2048
 QUERY_BLOCK = 512
-WALK_ROUNDS = 3
+SLICE_VECTORS = 16_384
 EXPANDED = 16
+# How many of these a query follows in one round.
+EXPANDED_AT_ONCE = 4
 # Best pairs that a part reports for a vector in one round.
 REPORTED = 4
 
@@ -125,7 +128,7 @@ def neighbour_graph(vectors: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 
 def _compare(k: int):
-    """Compare the queries of a block with the vectors fetched for it; the best ``k`` of each."""
+    """Compare the queries of a block with a slice of the vectors fetched for it; the best ``k`` of each."""
 
     def run(queries: pa.Table, fetched: pa.Table) -> pa.Table:
         if not len(queries) or not len(fetched):
@@ -162,9 +165,8 @@ def search(vectors: DataFrame, graph: DataFrame, queries: DataFrame, k: int) ->
         "neighbours",
     )
     frontier = asked.select("block", "node")
-    fetched_before = None
-    found = None
-    for _ in range(WALK_ROUNDS):
+    followed = fetched_before = found = None
+    while not frontier.isEmpty():
         reached = frontier.join(links, "node").select("block", F.col("near").alias("node")).distinct()
         # The neighbours' neighbours too: lists of scattered vectors lead on by chance only.
         further = reached.join(links, "node").select("block", F.col("near").alias("node"))
@@ -172,13 +174,24 @@ def search(vectors: DataFrame, graph: DataFrame, queries: DataFrame, k: int) ->
         if fetched_before is not None:
             reached = reached.join(fetched_before, ["block", "node"], "left_anti")
         reached = cut_lineage(reached, "walk")
-        if reached.isEmpty():
+        most = reached.groupBy("block").count().agg(F.max("count")).first()[0]
+        if most:
+            slices = -(-most // SLICE_VECTORS)
+            copies = asked.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
+            fetched = reached.join(vectors, "node").withColumn("slice", F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(slices)))
+            near = copies.groupBy("block", "slice").cogroup(fetched.groupBy("block", "slice")).applyInArrow(_compare(kept), _EDGE)
+            near = near if found is None else near.unionByName(found.drop("rank"))
+            found = cut_lineage(top_n_within(near, ["node"], [F.desc("score"), F.col("near")], kept), "walk")
+            fetched_before = reached if fetched_before is None else cut_lineage(fetched_before.union(reached), "walk")
+        if found is None:
             break
-        near = asked.groupBy("block").cogroup(reached.join(vectors, "node").groupBy("block")).applyInArrow(_compare(kept), _EDGE)
-        near = near if found is None else near.unionByName(found.drop("rank"))
-        found = cut_lineage(top_n_within(near, ["node"], [F.desc("score"), F.col("near")], kept), "walk")
-        fetched_before = reached if fetched_before is None else cut_lineage(fetched_before.union(reached), "walk")
-        frontier = found.where(F.col("rank") <= EXPANDED).select(block.alias("block"), F.col("near").alias("node")).distinct()
+        followed = frontier if followed is None else cut_lineage(followed.union(frontier), "walk")
+        best = found.where(F.col("rank") <= EXPANDED).select(
+            block.alias("block"), F.col("node").alias("query"), F.col("near").alias("node"), F.col("rank").alias("place")
+        )
+        best = best.join(followed, ["block", "node"], "left_anti")
+        best = top_n_within(best, ["query"], [F.col("place")], EXPANDED_AT_ONCE)
+        frontier = cut_lineage(best.select("block", "node").distinct(), "walk")
     if found is None:
         return graph.withColumn("rank", F.lit(0)).where("false")
     return found.where(F.col("rank") <= k)
