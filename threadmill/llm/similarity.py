@@ -329,7 +329,9 @@ def join_similar(
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Documents link when their sets of ``n``-word grams have at least ``percent`` percent in
-    common; ``component_id`` is the smallest document id that links reach, itself included.
+    common; ``component_id`` is the smallest document id that links reach, itself included.  Links
+    inside a component are not listed: many of its pairs are never compared, so the number of links
+    of a document is not known.
     """
     docs, frequent = document_nodes(df, doc_id, text, n)
     labels = similar_classes(df, docs, frequent, doc_id, text, n, percent)
