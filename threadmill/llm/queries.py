@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm import (
     byte_bpe,
+    katz,
     lines,
     mixing,
     neighbours,
@@ -152,3 +153,12 @@ def search_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     queries = vectors.where("node % 20 = 0")
     found = neighbours.search(vectors, neighbours.neighbour_graph(vectors), queries, k=20)
     return found.select(F.col("node").alias("query_id"), "rank", F.col("near").alias("vec_id"), "score")
+
+
+def score_with_back_off(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a language model learned from six documents in seven."""
+    learned = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
+    scored = katz.score(documents(spark, folder), "doc_id", "text", learned)
+    return scored.select(
+        F.col("key").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
