@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadmill.llm.words import mix, text_words
-from threadmill.session import scratch_dir
+from threadmill.session import ScratchScope, scratch_dir
 
 DISCOUNTED = 5
 # Distinct n-grams that a partition of the count table gets from all blocks, about.
@@ -62,10 +62,10 @@ def _signed(data: bytes, rising: bool = False) -> np.ndarray:
     return unpack(data, rising).view(np.int64)
 
 
-def _write(df: DataFrame, label: str) -> DataFrame:
-    """Write a table under the checkpoint folder; its shuffle files go once it is written."""
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back; its shuffle files go once it is written."""
     spark, name = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    path, before = scratch_dir(spark, label), spark.conf.get(name, "false")
+    before = spark.conf.get(name, "false")
     spark.conf.set(name, "true")
     try:
         df.write.parquet(path)
@@ -296,8 +296,11 @@ def _count_words(partitions: int):
     return run
 
 
-def _count_grams(order: int, model: Model):
-    """Partition of the n-gram table: adds up counts, and the sums that back-off weights need."""
+def _count_grams(order: int, model: Model, last: bool):
+    """Partition of the n-gram table: adds up counts, and the sums that back-off weights need.
+
+    The n-grams are numbered where an order follows (not ``last``) whose histories they are.
+    """
 
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         part, partitions = key[0].as_py(), model.orders[order].partitions
@@ -331,7 +334,8 @@ def _count_grams(order: int, model: Model):
             unseen = own[(c == 0) & (spread == 0)]
             lone = np.ones(len(unseen), bool)
             lone[1:] = unseen[1:] != unseen[:-1]
-            answers.append((pack(rank[g] * partitions + part), pack(c), pack(bare[own]), sums[unseen[lone]].tobytes()))
+            names = 0 * c if last else rank[g] * partitions + part
+            answers.append((pack(names), pack(c), pack(bare[own]), sums[unseen[lone]].tobytes()))
         spread = np.unique(history[all_of["spread"][at] > 0])
         parts = [{"history": int(h[new][i]), "sums": sums[i].tolist()} for i in spread.tolist()]
         return _answer_table(rows, part, answers, np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).tolist(), parts)
@@ -406,26 +410,32 @@ def score(docs: DataFrame, key: str, text: str, train: Column, order: int = 2) -
     ``train_tokens``, ``base_score`` and ``score``, the log10 probabilities of the text under single
     words and under the model.
     """
-    blocks = _write(_blocks(docs, key, text, train), "blocks")
-    sizes = blocks.agg(F.sum(F.octet_length("words")), F.sum(F.octet_length("tokens")), F.sum("n_train")).first()
-    # About 7 bytes are packed for a word and 2 for a token.
-    partitions = 1 + (sizes[0] or 0) // (7 * PARTITION_GRAMS)
-    asked = blocks.select("block", "words", "counts").mapInArrow(_ask_words(partitions), "block long, part long, word binary, count binary")
-    answers = _write(asked.groupBy("part").applyInArrow(_count_words(partitions), _ANSWERS), "words")
-    model = Model(*_sum_of(answers, 2), sizes[2] or 0)
-    blocks = _with_answers(blocks, answers, "answer_0")
+    spark = docs.sparkSession
+    table = lambda: scratch_dir(spark, "katz")
+    # Tables of a scope are deleted when the blocks that follow from them are written.
+    following = table()
+    with ScratchScope(spark):
+        blocks = _write(_blocks(docs, key, text, train), table())
+        sizes = blocks.agg(F.sum(F.octet_length("words")), F.sum(F.octet_length("tokens")), F.sum("n_train")).first()
+        # About 7 bytes are packed for a word and 2 for a token.
+        partitions = 1 + (sizes[0] or 0) // (7 * PARTITION_GRAMS)
+        asked = blocks.select("block", "words", "counts").mapInArrow(_ask_words(partitions), "block long, part long, word binary, count binary")
+        answers = _write(asked.groupBy("part").applyInArrow(_count_words(partitions), _ANSWERS), table())
+        model = Model(*_sum_of(answers, 2), sizes[2] or 0)
+        blocks = _write(_with_answers(blocks.drop("words", "counts"), answers, "answer_0"), following)
     for k in range(order - 1):
-        blocks = _write(blocks, "blocks")
         figures = Order(1 + (sizes[1] or 0) // (2 * PARTITION_GRAMS))
         model.orders.append(figures)
         asked = blocks.mapInArrow(_ask_grams(k, model), "block long, part long, " + ", ".join(f"{n} binary" for n in _ASKED))
-        answers = _write(asked.groupBy("part").applyInArrow(_count_grams(k, model), _ANSWERS), "grams")
+        answers = _write(asked.groupBy("part").applyInArrow(_count_grams(k, model, k == order - 2), _ANSWERS), table())
         figures.discount = discounts(np.array(_sum_of(answers, DISCOUNTED + 3)))
         spread = answers.select(F.explode("spread").alias("s")).groupBy("s.history")
         rows = spread.agg(*[F.sum(F.col("s.sums")[i]) for i in range(DISCOUNTED + 1)]).orderBy("history").collect()
         if rows:
             figures.spread, figures.sums = np.array([r[0] for r in rows]), np.array([r[1:] for r in rows], float)
         blocks = _with_answers(blocks, answers, f"answer_{k + 1}")
+        if k < order - 2:
+            blocks = _write(blocks, table())
     numbers = [("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double")]
     kind = docs.select(key).schema[0].dataType
     schema = T.StructType([T.StructField("key", kind), T.StructField("train", T.BooleanType())])
