@@ -2,8 +2,8 @@
 
 A message is parsed once into a struct that holds a variant for each scalar field and one for
 each comment, so that no limit on a single variant's size applies to a whole message.  Text is
-read as the first of two list elements, the second being null: text that holds anything behind
-its JSON value gives another list and is refused.  Of a repeated key the last value counts.
+read as the first of two list elements, the second holding a mark that no text can know: text
+that holds anything behind its JSON value gives another list and is refused.  Of a repeated key the last value counts.
 
 Two readers share this parse:
 
@@ -20,6 +20,8 @@ struct the previous one produced.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,19 +38,24 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MESSAGE = ", ".join(f"{name}: {'array<variant>' if name == 'comments' else 'variant'}" for name in MESSAGE_FIELDS)
 
 
-def _parse_as(text: Column, schema: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT_JSON)
+# The mark behind each text, made anew in every process.
+_END_KEY, _END = "_end", uuid.uuid4().hex
+
+
+def _parse_as(text: Column, schema: str, mark: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{schema}>", _STRICT_JSON)
 
 
-def _only_value(parsed: Column) -> Column:
-    """The parsed value, when the text held one value and nothing else."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1)).isNull(), F.get(parsed, F.lit(0)))
+def _only_value(parsed: Column, mark: Column) -> Column:
+    """The parsed value, when the text held one value and nothing else; ``mark`` is read behind it."""
+    return F.when((F.size(parsed) == 2) & (mark == _END), F.get(parsed, F.lit(0)))
 
 
 def with_message(df: DataFrame, text: str, out: str = "_v") -> DataFrame:
     """Add column ``out``: the fields of the JSON object in ``text``; null when it is none."""
-    parsed = df.withColumn("_parsed", _parse_as(F.col(text), f"struct<{_MESSAGE}>"))
-    return parsed.withColumn(out, _only_value(F.col("_parsed"))).drop("_parsed")
+    parsed = df.withColumn("_parsed", _parse_as(F.col(text), f"struct<{_MESSAGE}, {_END_KEY}: string>", f'{{"{_END_KEY}":"{_END}"}}'))
+    mark = F.get("_parsed", F.lit(1))[_END_KEY]
+    return parsed.withColumn(out, _only_value(F.col("_parsed"), mark)).drop("_parsed")
 
 
 def _get(v: Column, key: str) -> Column:
@@ -183,7 +190,9 @@ def decode_comment_list(text: Column) -> Column:
     Null, or text that is not a JSON array, gives null; a missing key or a value of another
     type gives null for that field; extra keys are ignored; order is kept.
     """
-    return lenient_comments(_only_value(_parse_as(text, "array<variant>")))
+    parsed = _parse_as(text, "array<variant>", f'["{_END}"]')
+    mark = F.try_variant_get(F.get(F.get(parsed, F.lit(1)), F.lit(0)), "$", "string")
+    return lenient_comments(_only_value(parsed, mark))
 
 
 _STRICT = {

@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
+def _on_calendar(epoch_seconds: Column) -> Column:
+    return (epoch_seconds >= FIRST_SECOND) & (epoch_seconds <= LAST_SECOND)
+
+
 def instant(epoch_seconds: Column) -> Column:
     """The UTC instant; null for null and for times outside the years 1 to 9999.
 
     A single time in another unit, such as microseconds, must not end a job.
     """
-    inside = (epoch_seconds >= FIRST_SECOND) & (epoch_seconds <= LAST_SECOND)
-    return F.when(inside, F.timestamp_seconds(epoch_seconds))
+    return F.when(_on_calendar(epoch_seconds), F.timestamp_seconds(epoch_seconds))
 
 
 def utc_day(epoch_seconds: Column) -> Column:
-    """The UTC date holding the instant."""
-    return F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))
+    """The UTC date holding the instant; null outside the years 1 to 9999."""
+    return F.when(_on_calendar(epoch_seconds), F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int")))
 
 
 def utc_month(epoch_seconds: Column) -> Column:

@@ -26,15 +26,16 @@ INLINE_PREFIX_LIMIT = 10_000
 # ---- bronze ----------------------------------------------------------------------------------
 
 
-def bronze_layer(records: DataFrame, deduplicate: bool = True) -> DataFrame:
+def bronze_layer(records: DataFrame, deduplicate: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Decode every record into a bronze row with a stable id; nothing is filtered.
 
     A record delivered twice gives one row; a value that does not parse gives a row of nulls.
+    ``carry`` names columns of the topic position passed through after the bronze ones.
     """
     if deduplicate:
         records = distinct_records(records)
-    decoded = decode_messages(assign_row_id(records), keep=["id"])
-    return decoded.select(*BRONZE.names)
+    decoded = decode_messages(assign_row_id(records), keep=["id", *carry])
+    return decoded.select(*BRONZE.names, *carry)
 
 
 def comments_to_json(comments: Column) -> Column:

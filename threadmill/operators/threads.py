@@ -4,21 +4,23 @@ Landed comments form a forest per post through ``parent_id``.  Flattening resolv
 comment's depth and sibling path by pointer jumping: each round, every unresolved comment
 jumps to its ancestor's ancestor and prepends that ancestor's path segment, so a thread of
 depth d is resolved in about log2(d) rounds of one equi-join each, instead of d rounds of a
-recursive query.  Each round's state is written as a table under the checkpoint folder, so
-the plan does not grow with the rounds; once few comments are still pending (measured while
-the round is written), they are broadcast and the state is probed without a shuffle.
+recursive query.  A round writes only the comments that it moved, apart by their new status:
+resolved ones are written once, and the pending ones of a round go when the next is written.
+Once few comments are pending (measured while the round is written), they are broadcast and the
+resolved ones are probed without a shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.ranking import WINDOW_GROUP_LIMIT, row_number_within
-from threadmill.session import cut_lineage
+from threadmill.session import discard, scratch_dir
 
 BOT_MARKER = "bot"
 
@@ -59,7 +61,7 @@ def kept_author(author, marker: str = BOT_MARKER):
 # ---- tree resolution -------------------------------------------------------------------------
 
 
-def _initial_state(nodes: DataFrame) -> DataFrame:
+def _initial_state(nodes: DataFrame, segment: Column) -> DataFrame:
     parents = nodes.select(
         F.col("post_id").alias("_ppost"), F.col("comment_id").alias("_pid"), F.lit(True).alias("_found")
     )
@@ -76,13 +78,13 @@ def _initial_state(nodes: DataFrame) -> DataFrame:
     return linked.select(
         "comment_id",
         "post_id",
-        status.alias("status"),
         F.when(status == _PENDING, F.col("parent_id")).alias("anc"),
-        F.array(F.col("position")).alias("seg"),
+        segment.alias("seg"),
+        status.alias("status"),
     )
 
 
-def _jump(pending: DataFrame, state: DataFrame) -> DataFrame:
+def _jump(pending: DataFrame, state: DataFrame, joined: Callable[[str, str], Column]) -> DataFrame:
     """One pointer-jumping round for the pending comments.
 
     Every pending comment's ancestor is a landed comment of the same post, so it is always
@@ -95,12 +97,12 @@ def _jump(pending: DataFrame, state: DataFrame) -> DataFrame:
         F.col("anc").alias("_aanc"),
         F.col("seg").alias("_aseg"),
     )
-    return pending.join(ancestors, "anc").select(
+    return pending.drop("status").join(ancestors, "anc").select(
         "comment_id",
         "post_id",
-        F.col("_astatus").alias("status"),
         F.when(F.col("_astatus") == _PENDING, F.col("_aanc")).alias("anc"),
-        F.when(F.col("_astatus") != _UNREACHABLE, F.concat("_aseg", "seg")).otherwise(F.col("seg")).alias("seg"),
+        F.when(F.col("_astatus") != _UNREACHABLE, joined("_aseg", "seg")).otherwise(F.col("seg")).alias("seg"),
+        F.col("_astatus").alias("status"),
     )
 
 
@@ -109,56 +111,73 @@ def _jump(pending: DataFrame, state: DataFrame) -> DataFrame:
 BROADCAST_PENDING_BYTES = 64 * 1024 * 1024
 
 
-def _written_with_counts(df: DataFrame) -> tuple[DataFrame, int, int, int]:
-    """Write a round's state; return it with its row, pending and pending-position counts.
-
-    The counts are observed while the table is written, so no extra job reads it again.
-    """
-    seen = Observation("tree_round")
-    pending = F.col("status") == _PENDING
-    observed = df.observe(
-        seen,
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(pending, 1)).alias("pending"),
-        F.coalesce(F.sum(F.when(pending, F.size("seg"))), F.lit(0)).alias("positions"),
-    )
-    state = cut_lineage(observed, "tree")
-    counts = seen.get
-    return state, counts["rows"], counts["pending"], counts["positions"]
-
-
-def resolve_comment_tree(comments: DataFrame) -> DataFrame:
-    """Resolve each non-stub comment (one per comment_id) to its status and sibling path.
+class _Rounds:
+    """The comments by status, each row written by the round that last changed it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, list[str]] = {_RESOLVED: [], _PENDING: [], _UNREACHABLE: []}
+        self.n_pending = self.pending_bytes = self.n_rows = 0
+
+    def write(self, moved: DataFrame, length: Column) -> None:
+        """Write a round's changed rows; counts are observed on the way, so no job reads them again."""
+        seen, path = Observation("tree_round"), scratch_dir(self.spark, "tree")
+        count = lambda status: F.count(F.when(F.col("status") == status, 1)).alias(status)
+        length = F.coalesce(F.sum(F.when(F.col("status") == _PENDING, length)), F.lit(0)).alias("positions")
+        observed = moved.observe(seen, *[count(status) for status in self.paths], length)
+        observed.write.partitionBy("status").parquet(path)
+        counts, done = seen.get, self.paths[_PENDING]
+        self.schema = moved.drop("status").schema
+        self.paths[_PENDING] = []
+        for status, paths in self.paths.items():
+            if counts[status]:
+                paths.append(f"{path}/status={status}")
+        self.n_rows = self.n_rows or sum(counts[status] for status in self.paths)
+        self.n_pending, self.pending_bytes = counts[_PENDING], 48 * counts[_PENDING] + 4 * counts["positions"]
+        for old in done:
+            discard(self.spark, old)
+
+    def read(self, *statuses: str) -> DataFrame:
+        parts = [
+            (self.spark.read.schema(self.schema).parquet(*self.paths[s]) if self.paths[s] else self.spark.createDataFrame([], self.schema))
+            .withColumn("status", F.lit(s))
+            for s in statuses
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+
+def resolve_comment_tree(comments: DataFrame, paths: bool = True) -> DataFrame:
+    """Resolve each non-stub comment (one per comment_id) to its place in its thread.
 
     Output: ``comment_id, post_id, reachable, path`` where ``path`` lists the positions from
-    the top-level comment down to this one (null when unreachable).  A comment is reachable
-    when every parent up to the post is landed, non-stub and in the same post.  Parent
-    cycles, should the data hold any, end unreachable.
+    the top-level comment down to this one (null when unreachable); without ``paths`` there is
+    the ``depth`` instead.  A comment is reachable when every parent up to the post is landed,
+    non-stub and in the same post.  Parent cycles, should the data hold any, end unreachable.
     """
     nodes = (
         distinct_comments(comments, ["post_id", "parent_id", "position", "is_stub"])
         .where(~F.col("is_stub"))
         .select("comment_id", "post_id", "parent_id", "position")
     )
-    state, n_rows, n_pending, n_positions = _written_with_counts(_initial_state(nodes))
-    max_rounds = max(1, math.ceil(math.log2(max(n_rows, 2)))) + 1
-    rounds = 0
-    while n_pending:
-        if rounds >= max_rounds:
-            # Still pending after log2(N)+1 jumps: the parent chain loops and never reaches the post.
-            state = state.withColumn(
-                "status", F.when(F.col("status") == _PENDING, F.lit(_UNREACHABLE)).otherwise(F.col("status"))
-            )
+    if paths:
+        segment, joined, length = F.array("position"), lambda above, own: F.concat(above, own), F.size("seg")
+    else:
+        segment, joined, length = F.lit(1), lambda above, own: F.col(above) + F.col(own), F.lit(1)
+    rounds = _Rounds(comments.sparkSession)
+    rounds.write(_initial_state(nodes, segment), length)
+    # Comments still pending after log2(N) + 1 jumps have a parent chain that loops and never reaches the post.
+    for _ in range(max(1, math.ceil(math.log2(max(rounds.n_rows, 2)))) + 1):
+        if not rounds.n_pending:
             break
-        pending = state.where(F.col("status") == _PENDING)
-        estimated_bytes = 48 * n_pending + 4 * n_positions
-        side = F.broadcast(pending) if estimated_bytes <= BROADCAST_PENDING_BYTES else pending
-        stepped = state.where(F.col("status") != _PENDING).unionByName(_jump(side, state))
-        state, _, n_pending, n_positions = _written_with_counts(stepped)
-        rounds += 1
+        pending = rounds.read(_PENDING)
+        side = F.broadcast(pending) if rounds.pending_bytes <= BROADCAST_PENDING_BYTES else pending
+        rounds.write(_jump(side, rounds.read(_RESOLVED, _UNREACHABLE, _PENDING), joined), length)
     reachable = F.col("status") == _RESOLVED
-    return state.select(
-        "comment_id", "post_id", reachable.alias("reachable"), F.when(reachable, F.col("seg")).alias("path")
+    return rounds.read(_RESOLVED, _UNREACHABLE, _PENDING).select(
+        "comment_id",
+        "post_id",
+        reachable.alias("reachable"),
+        F.when(reachable, F.col("seg")).alias("path" if paths else "depth"),
     )
 
 
@@ -216,8 +235,8 @@ def thread_stats_per_post(post_comments: DataFrame) -> DataFrame:
         F.count(F.when(real & F.col("parent_id").isNull(), 1)).alias("n_top_level"),
         F.count_distinct(F.when(real, F.col("author"))).alias("n_authors"),
     )
-    shape = resolve_comment_tree(comments).groupBy("post_id").agg(
-        F.coalesce(F.max(F.size("path")), F.lit(0)).cast("int").alias("max_depth"),
+    shape = resolve_comment_tree(comments, paths=False).groupBy("post_id").agg(
+        F.coalesce(F.max("depth"), F.lit(0)).alias("max_depth"),
         F.count(F.when(~F.col("reachable"), 1)).alias("n_unreachable"),
     )
     return sizes.join(shape, "post_id", "left").select(

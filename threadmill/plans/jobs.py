@@ -15,7 +15,7 @@ from threadmill.operators import community, layers, messages, polls, posts, reco
 from threadmill.plans import extract, refine
 from threadmill.session import scratch_dir
 from threadmill.sources.landed import ForumTables
-from threadmill.sources.sinks import append_batch, read_table, write_topic_records
+from threadmill.sources.sinks import append_batch, append_batches, read_table, write_topic_records
 
 
 def _t(spark: SparkSession, root: str) -> ForumTables:
@@ -168,12 +168,10 @@ def append_table(spark: SparkSession, root: str) -> DataFrame:
     """Append topic records to a table one batch per topic partition, then rewrite batch 0."""
     recs = _t(spark, root).topic_messages.select("topic", "partition", "offset", "value", "timestamp")
     path = scratch_dir(spark, "append")
-    batch_ids = sorted(r[0] for r in recs.select("partition").distinct().collect())
-    for b in batch_ids:
-        append_batch(recs.where(F.col("partition") == b), path, b)
-    if batch_ids:
-        append_batch(recs.where(F.col("partition") == batch_ids[0]), path, batch_ids[0])
-    return read_table(spark, path).select("batch_id", "topic", "partition", "offset", "value", "timestamp")
+    append_batches(recs.withColumn("batch_id", F.col("partition").cast("long")), path)
+    append_batch(recs.where(F.col("partition") == 0), path, 0)
+    columns = ["batch_id", *recs.columns]
+    return read_table(spark, path, schema=recs.withColumn("batch_id", F.lit(0).cast("long")).schema).select(*columns)
 
 
 # ---- posts, listings and extraction ----------------------------------------------------------

@@ -48,6 +48,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder or file; call it only on what the same run has made."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 class ScratchScope:
     """Deletes, on exit, the scratch folders made inside the scope (and nothing else).
 
@@ -68,11 +74,8 @@ class ScratchScope:
 
     def __exit__(self, *exc) -> None:
         _scopes.stack.remove(self)
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in self.made:
-            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-            hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+            discard(self.spark, path)
 
 
 def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:

@@ -36,15 +36,7 @@ def append_batch(
     """
     options = dict(options or {})
     if fmt in FILE_FORMATS:
-        rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            rows.write.format(fmt)
-            .options(**options)
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy("batch_id")
-            .save(path)
-        )
+        append_batches(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, fmt, options)
     else:
         writer = df.write.format(fmt).options(**options).mode("append")
         if path:
@@ -53,6 +45,12 @@ def append_batch(
             writer.save()
 
 
+def append_batches(df: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
+    """Write all batches of ``df``, told apart by ``batch_id``, in one job; each replaces an earlier write of it."""
+    writer = df.write.format(fmt).options(**dict(options or {})).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").partitionBy("batch_id").save(path)
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -110,8 +108,8 @@ def write_topic_records(
 
     With ``fmt="kafka"`` the broker assigns partition and offset (pass
     ``kafka.bootstrap.servers`` in ``options``).  Offline, the records are appended to a
-    folder in the bus's envelope: the partition is a hash of the value and offsets continue
-    after the folder's current maximum in that partition, so (partition, offset) is unique.
+    folder in the bus's envelope: the partition is a hash of the value, and offsets rise from the
+    folder's greatest one on, with gaps, so that no message is sorted or moved to be numbered.
     """
     options = dict(options or {})
     payload = values.select(F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value"))
@@ -119,21 +117,12 @@ def write_topic_records(
         payload.write.format("kafka").options(**options).option("topic", topic).save()
         return
     spark = values.sparkSession
-    start = _next_offsets(spark, path, fmt)
-    part = F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int")
-    envelope = payload.withColumn("partition", part).withColumn("_seq", F.monotonically_increasing_id())
-    # Offsets are dense per partition: rank rows of a partition by their unique sequence id.
-    ranked = row_number_within(envelope, ["partition"], ["_seq"], "_n")
-    if start is not None:
-        ranked = ranked.join(F.broadcast(start), "partition", "left")
-    else:
-        ranked = ranked.withColumn("_base", F.lit(None).cast("long"))
-    records = ranked.select(
+    records = payload.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
-        "partition",
-        (F.coalesce(F.col("_base"), F.lit(-1)) + F.col("_n")).cast("long").alias("offset"),
+        F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + _next_offset(spark, path, fmt)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -154,17 +143,18 @@ def write_topic_batch(
 
     With Kafka the records are sent (the bus assigns positions).  Offline, records go to the
     ``batch_id`` partition of an envelope folder, replacing an earlier write of the same
-    batch; offsets are ``batch_id * 2**32`` plus the record's number within its bus
-    partition in ``order``, so a rewrite yields the same (partition, offset) pairs.
+    batch; offsets are ``batch_id * 2**32`` plus the record's number in ``order``, which must
+    tell all records apart, so a rewrite yields the same (partition, offset) pairs.  Only the
+    ``order`` columns are sorted, not the messages.
     """
     options = dict(options or {})
     payload = values.select(*order, F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value"))
     if fmt == "kafka":
         payload.select("key", "value").write.format("kafka").options(**options).option("topic", topic).save()
         return
-    placed = payload.withColumn("partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
+    placed = values.select(*order, F.pmod(F.xxhash64(*order), F.lit(partitions)).cast("int").alias("partition"))
     ranked = row_number_within(placed, ["partition"], order, "_n")
-    records = ranked.select(
+    records = payload.join(ranked, order).select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
@@ -176,9 +166,9 @@ def write_topic_batch(
     append_batch(records, path, batch_id, fmt, options)
 
 
-def _next_offsets(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
-    """Greatest offset per partition already in an envelope folder (one row per partition)."""
+def _next_offset(spark: SparkSession, path: str, fmt: str) -> int:
+    """The first offset above all of an envelope folder."""
     if not path_exists(spark, path):
-        return None
-    existing = spark.read.format(fmt).load(path)
-    return existing.groupBy("partition").agg(F.max("offset").alias("_base"))
+        return 0
+    last = spark.read.format(fmt).load(path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1

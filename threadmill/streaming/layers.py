@@ -2,9 +2,9 @@
 
 One query reads each record once.  Every micro-batch is decoded into bronze once (held in
 memory for the batch), and bronze, silver and gold are written from it as three appends of
-the same ``batch_id``.  Ids come from topic positions, so a record delivered twice, a
-replayed micro-batch or a restart from the checkpoint rewrites the same rows: the tables,
-read through ``read_resolved``, hold each id once.  A failure in any layer fails the one
+the same ``batch_id``.  Ids come from topic positions, so a replayed micro-batch or a restart
+from the checkpoint rewrites the same rows, and a ledger of the offsets stored so far keeps out
+records delivered again in a later micro-batch: file tables hold each id once.  A failure in any layer fails the one
 query, which stops all three layers together.
 
 Run as its own entry point::
@@ -25,12 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from threadmill.operators.layers import bronze_layer, comments_to_json, gold_layer, silver_layer, welcome_prefixes
+from threadmill.operators.messages import RECORD_KEY
 from threadmill.operators.records import conform_layer
+from threadmill.schemas import BRONZE, flat
 from threadmill.schemas import LAYERS as SCHEMAS
-from threadmill.schemas import flat
 from threadmill.sources.landed import read_landed
 from threadmill.sources.sinks import FILE_FORMATS, append_batch
 from threadmill.sources.topic import read_topic_stream
+from threadmill.streaming.ledger import OffsetLedger, outside_ranges
 from threadmill.streaming.runner import require_checkpoint, start
 
 LAYERS = ("bronze", "silver", "gold")
@@ -43,8 +45,8 @@ STORE_TABLES = {"bronze": "raw_table", "silver": "silver_table", "gold": "gold_t
 class LayerSink:
     """``foreachBatch`` sink writing the chosen layers of each micro-batch.
 
-    File formats get one folder per layer under ``out_dir``, partitioned by micro-batch.
-    Other formats (a keyed store that upserts by id) get ``options`` plus ``table`` set to
+    File formats get one folder per layer under ``out_dir``, partitioned by micro-batch, and a
+    ledger of stored offsets beside them.  Other formats (a keyed store that upserts by id) get ``options`` plus ``table`` set to
     the layer's name in ``tables``; ``flat_comments`` serializes comment lists to JSON text
     for stores without nested types.
     """
@@ -71,6 +73,7 @@ class LayerSink:
         self.options = dict(options or {})
         self.flat_comments = flat_comments
         self.tables = dict(tables or STORE_TABLES)
+        self.ledger = OffsetLedger(f"{self.out_dir}/stored_offsets") if fmt in FILE_FORMATS else None
 
     def path(self, layer: str) -> str | None:
         return f"{self.out_dir}/{layer}" if self.out_dir else None
@@ -85,8 +88,10 @@ class LayerSink:
         append_batch(rows, self.path(layer), batch_id, self.fmt, options)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        bronze = bronze_layer(batch).persist()
-        silver = None
+        before = self.ledger.before(batch.sparkSession, batch_id) if self.ledger else None
+        new = batch if before is None else outside_ranges(batch, before)
+        records = bronze_layer(new, carry=RECORD_KEY).persist()
+        bronze, silver = records.select(*BRONZE.names), None
         try:
             if "bronze" in self.layers:
                 self.write_layer("bronze", bronze, batch_id)
@@ -96,8 +101,10 @@ class LayerSink:
                     self.write_layer("silver", silver, batch_id)
                 if "gold" in self.layers:
                     self.write_layer("gold", gold_layer(silver), batch_id)
+            if self.ledger:
+                self.ledger.store(records, before, batch_id)
         finally:
-            bronze.unpersist()
+            records.unpersist()
             if silver is not None:
                 silver.unpersist()
 
