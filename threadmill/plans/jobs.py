@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill import schemas
-from threadmill.operators import community, layers, messages, polls, posts, records, threads, tokens, topics
+from threadmill.operators import (
+    community,
+    influence,
+    layers,
+    messages,
+    polls,
+    posts,
+    records,
+    sentiment,
+    threads,
+    tokens,
+    topics,
+)
 from threadmill.plans import extract, refine
 from threadmill.session import scratch_dir
 from threadmill.sources.landed import ForumTables
@@ -378,3 +390,22 @@ def listing_churn_between_polls(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_model_gold_tokens(spark: SparkSession, root: str) -> DataFrame:
     return topics.topic_model_gold_tokens(_t(spark, root).posts, k=10, n_words=10)
+
+
+# ---- sentiment and influence -----------------------------------------------------------------
+
+
+def post_sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    scores = sentiment.forum_sentiment(t.posts, t.post_comments, t.sentiment_labels)
+    return scores.select("post_id", "comment_id", "score")
+
+
+def community_sentiment_weekly(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sentiment.community_sentiment_weekly(t.posts, sentiment.forum_sentiment(t.posts, t.post_comments, t.sentiment_labels))
+
+
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return influence.author_influence(*influence.author_replies(t.posts, t.post_comments))

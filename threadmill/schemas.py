@@ -182,6 +182,16 @@ RAW_RECORDS = T.StructType(
     ]
 )
 
+# Readers' judgements of posts (comment_id null) and comments.
+SENTIMENT_LABELS = T.StructType(
+    [
+        T.StructField("label_id", T.LongType()),
+        T.StructField("post_id", T.LongType()),
+        T.StructField("comment_id", T.LongType()),
+        T.StructField("positive", T.BooleanType()),
+    ]
+)
+
 LANDED = {
     "communities": COMMUNITIES,
     "posts": POSTS,
@@ -189,4 +199,5 @@ LANDED = {
     "poll_snapshots": POLL_SNAPSHOTS,
     "topic_messages": TOPIC_ENVELOPE,
     "raw_records": RAW_RECORDS,
+    "sentiment_labels": SENTIMENT_LABELS,
 }

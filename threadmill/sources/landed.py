@@ -55,3 +55,7 @@ class ForumTables:
     @property
     def raw_records(self) -> DataFrame:
         return self._read("raw_records")
+
+    @property
+    def sentiment_labels(self) -> DataFrame:
+        return self._read("sentiment_labels")
