@@ -21,6 +21,7 @@ struct the previous one produced.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +52,13 @@ def _only_value(parsed: Column, mark: Column) -> Column:
     return F.when((F.size(parsed) == 2) & (mark == _END), F.get(parsed, F.lit(0)))
 
 
-def with_message(df: DataFrame, text: str, out: str = "_v") -> DataFrame:
-    """Add column ``out``: the fields of the JSON object in ``text``; null when it is none."""
-    parsed = df.withColumn("_parsed", _parse_as(F.col(text), f"struct<{_MESSAGE}, {_END_KEY}: string>", f'{{"{_END_KEY}":"{_END}"}}'))
+def with_message(df: DataFrame, text: str, out: str = "_v", extra: Sequence[str] = ()) -> DataFrame:
+    """Add column ``out``: the fields of the JSON object in ``text``; null when it is none.
+
+    ``extra`` names keys to read beside those of the post model.
+    """
+    fields = ", ".join([_MESSAGE, *[f"`{name}`: variant" for name in extra]])
+    parsed = df.withColumn("_parsed", _parse_as(F.col(text), f"struct<{fields}, {_END_KEY}: string>", f'{{"{_END_KEY}":"{_END}"}}'))
     mark = F.get("_parsed", F.lit(1))[_END_KEY]
     return parsed.withColumn(out, _only_value(F.col("_parsed"), mark)).drop("_parsed")
 
@@ -172,8 +177,14 @@ def checked_comments(items: Column) -> Column:
 # ---- whole messages ----------------------------------------------------------------------------
 
 
-def decode_fields(v: Column) -> list[Column]:
-    """The seven fields of a parsed message, each null unless its JSON type fits."""
+_LENIENT = {"string": lenient_string, "int": lenient_int, "double": lenient_double}
+
+
+def decode_fields(v: Column, extra: Mapping[str, str] | None = None) -> list[Column]:
+    """The seven fields of a parsed message, each null unless its JSON type fits.
+
+    ``extra`` gives further keys and their types (string, int or double).
+    """
     scalar = {"category": lenient_string, "title": lenient_string, "score": lenient_int, "url": lenient_string,
               "created_utc": lenient_double, "post_body": lenient_string}
     out = []
@@ -181,7 +192,7 @@ def decode_fields(v: Column) -> list[Column]:
         x = v[name]
         value = lenient_comments(x) if name == "comments" else scalar[name](x, _type(x))
         out.append(value.alias(name))
-    return out
+    return out + [_LENIENT[kind](v[name], _type(v[name])).alias(name) for name, kind in (extra or {}).items()]
 
 
 def decode_comment_list(text: Column) -> Column:

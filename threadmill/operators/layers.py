@@ -7,7 +7,7 @@ bronze to gold; JSON text is produced only by flat sinks (see ``comments_to_json
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +26,19 @@ INLINE_PREFIX_LIMIT = 10_000
 # ---- bronze ----------------------------------------------------------------------------------
 
 
-def bronze_layer(records: DataFrame, deduplicate: bool = True, carry: Sequence[str] = ()) -> DataFrame:
+def bronze_layer(
+    records: DataFrame, deduplicate: bool = True, carry: Sequence[str] = (), extra: Mapping[str, str] | None = None
+) -> DataFrame:
     """Decode every record into a bronze row with a stable id; nothing is filtered.
 
     A record delivered twice gives one row; a value that does not parse gives a row of nulls.
-    ``carry`` names columns of the topic position passed through after the bronze ones.
+    ``carry`` names columns of the topic position passed through after the bronze ones; ``extra``
+    maps optional fields that the post model has gained to their types.
     """
     if deduplicate:
         records = distinct_records(records)
-    decoded = decode_messages(assign_row_id(records), keep=["id", *carry])
-    return decoded.select(*BRONZE.names, *carry)
+    decoded = decode_messages(assign_row_id(records), keep=["id", *carry], extra=extra)
+    return decoded.select(*BRONZE.names, *carry, *(extra or ()))
 
 
 def comments_to_json(comments: Column) -> Column:

@@ -6,6 +6,8 @@ partition, offset, timestamp``) or derived from it, and work on batch and stream
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +38,22 @@ def assign_row_id(records: DataFrame) -> DataFrame:
     return records.withColumn("id", record_id(F.col("topic"), F.col("partition"), F.col("offset")))
 
 
-def with_parsed_value(records: DataFrame) -> DataFrame:
+def with_parsed_value(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Add ``value_text``, and ``_v``, its message fields (null when it is no JSON object)."""
-    return mj.with_message(records.withColumn("value_text", value_text(F.col("value"))), "value_text")
+    return mj.with_message(records.withColumn("value_text", value_text(F.col("value"))), "value_text", extra=extra)
 
 
-def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_messages(
+    records: DataFrame, keep: list[str] | None = None, extra: Mapping[str, str] | None = None
+) -> DataFrame:
     """Lift the seven message fields out of each record's value, leniently.
 
     Bad input gives nulls and the row stays.  ``keep`` lists envelope columns to carry along
-    (default: partition and offset).
+    (default: partition and offset); ``extra`` maps further optional keys to their types.
     """
     keep = ["partition", "offset"] if keep is None else keep
-    parsed = with_parsed_value(records)
-    return parsed.select(*keep, *mj.decode_fields(F.col("_v")))
+    parsed = with_parsed_value(records, tuple(extra or ()))
+    return parsed.select(*keep, *mj.decode_fields(F.col("_v"), extra))
 
 
 def validate_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

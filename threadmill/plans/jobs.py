@@ -7,6 +7,8 @@ checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,11 @@ from threadmill.operators import (
 )
 from threadmill.plans import extract, refine
 from threadmill.session import scratch_dir
+from threadmill.sources.keyed import register_keyed_store
 from threadmill.sources.landed import ForumTables
 from threadmill.sources.sinks import append_batch, append_batches, read_table, write_topic_records
+from threadmill.sources.versioned import VersionedTable
+from threadmill.streaming.layers import STORE_TABLES
 
 
 def _t(spark: SparkSession, root: str) -> ForumTables:
@@ -164,6 +169,45 @@ def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
     return records.upsert_by_key(_t(spark, root).raw_records, ["id"], "batch_id")
 
 
+def _stored_bronze(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored bronze rows laid out as a table with versions, a folder for each batch."""
+    table = VersionedTable(spark, scratch_dir(spark, "bronze-table"))
+    table.append(_t(spark, root).raw_records)
+    return table
+
+
+def compact_layer_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored bronze table after its batches were rewritten as one row per id."""
+    table = _stored_bronze(spark, root)
+    table.compact()
+    return table.read()
+
+
+def evolve_bronze_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The stored bronze table after the post model gained ``flair`` and the topic was added to it."""
+    table = _stored_bronze(spark, root)
+    refine.add_model_field(table, _t(spark, root).topic_messages, "flair", "string")
+    return table.read_resolved().select(*schemas.BRONZE_FLAT.names, "flair")
+
+
+def store_layers_keyed(spark: SparkSession, root: str) -> DataFrame:
+    """The three layer tables read back from a keyed store."""
+    t, address = _t(spark, root), scratch_dir(spark, "keyed")
+    register_keyed_store(spark)
+    refine.declare_layer_tables(address, "forum", STORE_TABLES)
+    options = {"path": address, "keyspace": "forum"}
+    refine.store_layers(t.topic_messages, t.communities, "keyed_store", options, STORE_TABLES)
+    stored = [
+        spark.read.format("keyed_store").options(**options, table=table).load().withColumn("layer", F.lit(layer))
+        for layer, table in STORE_TABLES.items()
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored)
+    return rows.select(
+        "layer", "id", "category", "title", "score", "url", "created_utc", "created", "post_body", "comments",
+        "cleaned_post_body", "cleaned_post_body_tokens",
+    )
+
+
 def bronze_rewrite_diffs(spark: SparkSession, root: str) -> DataFrame:
     return records.bronze_rewrite_diffs(_t(spark, root).raw_records)
 

@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.operators.layers import bronze_layer, comments_from_json, gold_layer, silver_layer, welcome_prefixes
-from threadmill.operators.records import upsert_by_key
+from threadmill.operators.layers import bronze_layer, comments_from_json, comments_to_json, gold_layer, silver_layer, welcome_prefixes
+from threadmill.operators.records import conform_layer, upsert_by_key
+from threadmill.schemas import BRONZE_FLAT, LAYERS, flat
+from threadmill.sources.keyed import declare_table
+from threadmill.sources.versioned import VersionedTable
+from threadmill.streaming.layers import LayerSink
 
 
 def layer_path(out_dir: str, layer: str) -> str:
@@ -79,3 +83,32 @@ def refine_stored_bronze(
     gold_layer(silver, carry=["batch_id"]).write.format(fmt).mode("overwrite").save(paths["gold"])
     gold = spark.read.format(fmt).load(paths["gold"])
     return gold.select("id", "batch_id", *[c for c in gold.columns if c not in ("id", "batch_id")])
+
+
+def add_model_field(table: VersionedTable, records: DataFrame, name: str, kind: str = "string") -> None:
+    """Let a stored bronze table (flat, one row per id and batch) take a new optional field.
+
+    The stored rows stay as they are and read as null there.  ``records`` are then added as the next
+    batch, so that a record stored before is replaced.
+    """
+    table.add_column(name, kind)
+    new = bronze_layer(records, extra={name: kind}).withColumn("comments", comments_to_json(F.col("comments")))
+    last = table.read().agg(F.max("batch_id")).first()[0]
+    columns = conform_layer(new, BRONZE_FLAT).columns
+    table.append(new.select(*columns, name, F.lit(0 if last is None else last + 1).cast("long").alias("batch_id")))
+
+
+def store_layers(
+    records: DataFrame, communities: DataFrame, fmt: str, options: dict[str, str], tables: dict[str, str], batch_id: int = 0
+) -> None:
+    """Write all three layers of ``records`` to a keyed store that takes exactly their columns."""
+    prefixes = welcome_prefixes(communities)
+    if prefixes is None:
+        raise ValueError("too many welcome prefixes to inline into a plan")
+    LayerSink(None, prefixes, fmt=fmt, options=options, flat_comments=True, tables=tables)(records, batch_id)
+
+
+def declare_layer_tables(address: str, keyspace: str, tables: dict[str, str], buckets: int = 64) -> None:
+    """Create the three layer tables in the library's own keyed store."""
+    for layer, table in tables.items():
+        declare_table(address, keyspace, table, flat(LAYERS[layer]), "id", buckets)
