@@ -27,7 +27,7 @@ silver AS (
            to_timestamp(floor(created_utc)) AS created
     FROM bronze CROSS JOIN p)"""
 
-_GOLD = f"""{_SILVER},
+GOLD = f"""{_SILVER},
 gold AS (
     SELECT id, category, title, score,
            list_transform(comments, lambda c: struct_pack(score := c.score, created_utc := c.created_utc,
@@ -47,12 +47,12 @@ SELECT id, category, title, score, url, post_body, comments, created FROM silver
 """
 
 GOLD_LAYER_SQL = f"""
-WITH {_GOLD}
+WITH {GOLD}
 SELECT id, category, title, score, comments, cleaned_post_body, cleaned_post_body_tokens FROM gold
 """
 
 CONTENT_WORDS_SQL = f"""
-WITH {_GOLD}
+WITH {GOLD}
 SELECT id, category, title, score, array_to_string(cleaned_post_body_tokens, ' ') AS words FROM gold
 """
 
@@ -99,14 +99,14 @@ FROM silver
 """
 
 TOKENIZE_COMMENTS_SQL = f"""
-WITH {_GOLD}
+WITH {GOLD}
 SELECT id, comments FROM gold
 """
 
 PROJECT_GOLD_SQL = GOLD_LAYER_SQL
 
 GOLD_COMMENT_TOKENS_FLAT_SQL = f"""
-WITH {_GOLD},
+WITH {GOLD},
 c AS (SELECT id, generate_subscripts(comments, 1) - 1 AS comment_pos, unnest(comments) AS c FROM gold),
 t AS (SELECT id, comment_pos, c.score AS comment_score,
              generate_subscripts(c.tokens, 1) - 1 AS token_pos, unnest(c.tokens) AS token FROM c)

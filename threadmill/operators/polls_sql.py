@@ -1,5 +1,8 @@
 """DuckDB statements of the listing-poll reports in ``polls``."""
 
+from threadmill.operators.sql_common import LATEST_POSTS
+from threadmill.operators.threads_sql import TREE
+
 _ROWS = """rows AS (SELECT DISTINCT ON (poll_id, listing, rank) * FROM poll_snapshots)"""
 
 CURRENT_HOT_LISTING_SQL = f"""
@@ -36,3 +39,24 @@ counts AS (
 SELECT poll_id, community_id, prev_poll_id, n_cur - n_stayed AS n_entered, n_prev - n_stayed AS n_left, n_stayed
 FROM counts
 """
+
+LISTING_MESSAGE_REJECTS_SQL = f"""
+WITH RECURSIVE {TREE},
+{LATEST_POSTS},
+bad AS (
+    SELECT flat.post_id, count(*) AS n FROM flat JOIN c1 USING (comment_id)
+    WHERE c1.author IS NOT NULL AND NOT contains(lower(c1.author), 'bot')
+      AND (c1.body IS NULL OR c1.score IS NULL OR c1.created_utc IS NULL)
+    GROUP BY 1
+),
+polled AS (SELECT DISTINCT ON (poll_id, listing, "rank") * FROM poll_snapshots WHERE "rank" <= 5),
+judged AS (
+    SELECT poll_id, listing, "rank", polled.post_id,
+           CASE WHEN title IS NULL THEN 'title' WHEN score IS NULL THEN 'score' WHEN url IS NULL THEN 'url'
+                WHEN created_utc IS NULL THEN 'created_utc' WHEN selftext IS NULL THEN 'post_body'
+                WHEN bad.n > 0 THEN 'comments' END AS failed_field,
+           coalesce(bad.n, 0) AS n_bad_comments
+    FROM polled JOIN latest USING (post_id) LEFT JOIN bad USING (post_id)
+)
+SELECT * FROM judged WHERE failed_field IS NOT NULL
+"""

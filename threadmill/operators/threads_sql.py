@@ -3,7 +3,7 @@
 from threadmill.operators.sql_common import DISTINCT_COMMENTS
 
 # Reachable comments with depth and sibling path, by a recursive walk down from the post.
-_TREE = f"""{DISTINCT_COMMENTS},
+TREE = f"""{DISTINCT_COMMENTS},
 n AS (SELECT comment_id, post_id, parent_id, position FROM c1 WHERE NOT is_stub),
 tree(comment_id, post_id, depth, path) AS (
     SELECT comment_id, post_id, 1, [position] FROM n WHERE parent_id IS NULL
@@ -18,12 +18,12 @@ flat AS (
 )"""
 
 FLATTEN_COMMENT_TREE_SQL = f"""
-WITH RECURSIVE {_TREE}
+WITH RECURSIVE {TREE}
 SELECT comment_id, post_id, depth, path, bfs_order FROM flat
 """
 
 NEST_COMMENTS_SQL = f"""
-WITH RECURSIVE {_TREE},
+WITH RECURSIVE {TREE},
 kept AS (SELECT flat.post_id, flat.bfs_order, c1.body, c1.score, c1.created_utc
          FROM flat JOIN c1 USING (comment_id)
          WHERE c1.author IS NOT NULL AND NOT contains(lower(c1.author), 'bot')),
@@ -34,7 +34,7 @@ FROM (SELECT DISTINCT post_id FROM posts) p LEFT JOIN lists USING (post_id)
 """
 
 THREAD_STATS_PER_POST_SQL = f"""
-WITH RECURSIVE {_TREE},
+WITH RECURSIVE {TREE},
 s AS (SELECT post_id,
              count(*) FILTER (WHERE NOT is_stub) AS n_comments,
              count(*) FILTER (WHERE is_stub) AS n_stubs,

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from threadmill import schemas
 from threadmill.operators import (
+    archive,
+    audience,
     community,
     influence,
     layers,
     messages,
     polls,
     posts,
+    quality,
     records,
     sentiment,
     threads,
@@ -436,6 +439,34 @@ def topic_model_gold_tokens(spark: SparkSession, root: str) -> DataFrame:
     return topics.topic_model_gold_tokens(_t(spark, root).posts, k=10, n_words=10)
 
 
+# ---- archive and monitoring -------------------------------------------------------------------
+
+
+def refine_archive(spark: SparkSession, root: str) -> DataFrame:
+    t, path = _t(spark, root), scratch_dir(spark, "archive")
+    archive.write_archive(archive.archive_texts(t.posts, t.post_comments, t.communities), path)
+    return read_table(spark, path)
+
+
+def layer_quality_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.layer_quality_daily(t.topic_messages, t.communities)
+
+
+def listing_message_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return extract.polled_message_rejects(t.poll_snapshots, t.posts, t.post_comments, 5)
+
+
+def community_overlap(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audience.community_overlap(t.posts, t.post_comments)
+
+
+def coordinated_commenters(spark: SparkSession, root: str) -> DataFrame:
+    return audience.coordinated_commenters(_t(spark, root).post_comments)
+
+
 # ---- sentiment and influence -----------------------------------------------------------------
 
 
