@@ -63,7 +63,8 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """The finds of the base patterns as (place in ``KINDS``, start, end)."""
     found = [(0, *span) for span in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        # Without their zeros first: Python refuses to read numbers of thousands of digits.
+        if all(len(p) <= 3 and int(p or "0") <= 255 for p in (p.lstrip("0") for p in m[0].split("."))):
             found.append((1, *m.span()))
     for m in _CARD.finditer(text):
         digits = _NO_DIGIT.sub("", m[0])
