@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from threadmill.llm import katz
+from threadmill.llm import katz, packed
 
 
 class Whole:
@@ -89,5 +89,5 @@ def test_tables_without_rows_or_without_training(spark):
 def test_packed_numbers_come_back():
     for values in ([], [0], [2**63 + 5, 1, 0], list(range(300))):
         values = np.array(values, np.uint64)
-        assert (katz.unpack(katz.pack(values)) == values).all()
-        assert (katz.unpack(katz.pack(np.sort(values), True), True) == np.sort(values)).all()
+        assert (packed.unpack(packed.pack(values)) == values).all()
+        assert (packed.unpack(packed.pack(np.sort(values), True), True) == np.sort(values)).all()

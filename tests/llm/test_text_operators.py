@@ -83,7 +83,7 @@ def test_similarity_join_loses_no_link(spark, n, percent):
 
 def test_a_node_joins_a_region_once_however_its_copies_lie(spark):
     df = spark.createDataFrame([("a b c d e f g h",)] * 40, "text string").repartition(8)
-    members = similarity.region_members(df, "text", 2, 80, np.zeros(0, np.uint64)).collect()
+    members = similarity.region_members(df, "text", 2, 80).collect()
     assert len(members) == len(set(members)) == 2
 
 
@@ -183,6 +183,12 @@ def test_base_patterns_find_what_plain_expressions_find():
         assert personal_data.base_spans(text) == found
 
 
+def test_numbers_of_thousands_of_digits_are_read():
+    zeros = "0" * 5000
+    assert personal_data.base_spans(f"{zeros}.1.1.1 and 1.{zeros}9.2.3") == [(0 + 1, 0, 5006), (1, 5011, 5018 + 5000)]
+    assert not personal_data.base_spans("9" * 5000 + ".1.1.1")
+
+
 def test_random_field_adds_other_ways_of_writing(spark):
     # Made-up numbers and addresses.
     rows = [(i, f"call +1 (555) 555-{i:04d} now or pay 4111111111111111, mail a{i}@b.example") for i in range(60)]
@@ -210,6 +216,16 @@ def test_toxicity_on_texts_not_trained_on(spark):
     assert all(0 <= x.score < 0.7 for x in scored if x.toxic is None)
 
 
+def test_pipeline_mix_tells_rows_with_equal_or_missing_ids_apart(spark):
+    rows = [(None if i % 2 else i % 30, "w " * (1 + i % 19), f"s{i % 3}", i) for i in range(900)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, _row long")
+    mixed = corpus_pipeline.mix(spark, df, "")
+    size = lambda d: d.agg({"n": "sum"}).first()[0]
+    count = lambda d: d.selectExpr("size(split(trim(text), ' ')) n")
+    assert mixed.columns == df.columns and abs(size(count(mixed)) - size(count(df))) <= 60
+    assert max(r["count"] for r in mixed.groupBy("_row").count().collect()) <= 3
+
+
 def test_mix_nears_its_targets(spark):
     r = random.Random(6)
     rows = [(i, "w " * r.randint(0, 30), r.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadmill.llm.packed import DELETE_SHUFFLES, pack, settings, signed, unpack
 from threadmill.llm.words import mix, text_words
 from threadmill.session import ScratchScope, scratch_dir
 
@@ -40,38 +41,11 @@ SPREAD_TOKENS, SPREAD = 100_000, 100_000
 END, START, UNSEEN = 0, 0, -1
 
 
-def pack(values: np.ndarray, rising: bool = False) -> bytes:
-    """Integers as few bytes: the narrowest type, its bytes placed by significance, compressed."""
-    values = np.asarray(values)
-    if rising:
-        values = np.diff(values, prepend=values[:1] * 0)
-    values = values.astype(np.uint64)
-    width = next(w for w in (1, 2, 4, 8) if w == 8 or not len(values) or int(values.max()) < 1 << 8 * w)
-    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def unpack(data: bytes, rising: bool = False) -> np.ndarray:
-    width, n = data[0], int.from_bytes(data[1:9], "little")
-    planes = np.frombuffer(pa.decompress(data[9:], width * n, "zstd"), np.uint8).reshape(width, n)
-    values = np.ascontiguousarray(planes.T).view(f"<u{width}").reshape(n).astype(np.uint64)
-    return np.cumsum(values, dtype=np.uint64) if rising else values
-
-
-def _signed(data: bytes, rising: bool = False) -> np.ndarray:
-    return unpack(data, rising).view(np.int64)
-
-
 def _write(df: DataFrame, path: str) -> DataFrame:
     """Write a table and read it back; its shuffle files go once it is written."""
-    spark, name = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
-    try:
+    with settings(df.sparkSession, DELETE_SHUFFLES):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(name, before)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # ---- the model's figures for one order of n-grams ------------------------------------------------
@@ -199,13 +173,13 @@ class Block:
 
     def __init__(self, row: dict, model: Model, answers: int):
         self.row, self.model = row, model
-        self.ends = _signed(row["ends"], True)
+        self.ends = signed(row["ends"], True)
         sizes = np.diff(self.ends, prepend=0)
-        local = _signed(row["tokens"])
+        local = signed(row["tokens"])
         self.train = np.repeat(np.asarray(row["train"], bool), sizes)
         self.starts = self.ends - sizes
         given = row["answer_0"]
-        word, self.count = (np.concatenate([_signed(a[name]) for a in given])[local] for name in ("grams", "counts"))
+        word, self.count = (np.concatenate([signed(a[name]) for a in given])[local] for name in ("grams", "counts"))
         self.word = word - 1
         self.known = self.count > 0
         self.log = self.base = np.log10(model.shorter(0, self.count, self.count))
@@ -232,7 +206,7 @@ class Block:
         asked, which, rows = self.ask(order)
         figures = self.model.orders[order]
         count, bare, gram = (
-            np.concatenate([np.zeros(0, np.int64), *[_signed(a[name]) for a in given or []]]) for name in ("counts", "bare", "grams")
+            np.concatenate([np.zeros(0, np.int64), *[signed(a[name]) for a in given or []]]) for name in ("counts", "bare", "grams")
         )
         sums = np.concatenate([np.zeros((0, DISCOUNTED + 1)), *[_sums(a["sums"]) for a in given or []]])
         if len(figures.spread):
@@ -304,7 +278,7 @@ def _count_grams(order: int, model: Model, last: bool):
 
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         part, partitions = key[0].as_py(), model.orders[order].partitions
-        asked = {n: [_signed(x, n == "history") for x in rows.column(n).to_pylist()] for n in _ASKED}
+        asked = {n: [signed(x, n == "history") for x in rows.column(n).to_pylist()] for n in _ASKED}
         all_of = {n: np.concatenate(a) for n, a in asked.items()}
         order_of = np.lexsort((all_of["word"], all_of["history"]))
         h, w = all_of["history"][order_of], all_of["word"][order_of]

@@ -14,7 +14,10 @@ Natural texts are almost all at distance one from each other, where pivots alone
 them apart and every document would fall into every region's window.  The first regions are
 therefore made around shared n-grams: of any two documents that link, both hold a common n-gram
 among their first few in one global order, so each document joins the regions of these only.
-The order puts frequent n-grams last, which keeps regions small; it affects the cost alone.
+The order goes by how many documents hold an n-gram, rarest first, so that a passage which many
+unlike documents share makes no region; n-grams of one document make none either.  To count them,
+documents are held in blocks that send short fingerprints of their n-grams, packed, to the
+partitions that add them up.  Equal fingerprints make counts too high, which affects the cost alone.
 
 Results: null texts and texts without words have an empty set and link with nothing; fewer words
 than ``n`` make one n-gram; repeated rows are nodes of their own rows' sets like all copies.  A
@@ -33,35 +36,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.llm.components import connected_components
+from threadmill.llm.packed import DELETE_SHUFFLES, pack, settings, signed, unpack
 from threadmill.llm.words import mix, text_words
 from threadmill.operators.ranking import top_n_within
 from threadmill.session import cut_lineage
 
-# Frequent n-grams that are put last in the order.  Their number bounds what tasks receive.
-FREQUENT_GRAMS = 200_000
-# An n-gram is noted as frequent where this share of a batch of texts holds it.
-FREQUENT_SHARE = 0.001
+# Bits of an n-gram's hash that are dropped to count it; 40 are left.
+FINGERPRINT_SHIFT = np.uint64(24)
+# Fingerprints that a counting partition gets from all blocks, about.
+PARTITION_GRAMS = 2_000_000
+# Texts are compared a bounded number at once.
+JOIN_SETTINGS = DELETE_SHUFFLES | {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
 PIVOTS_PER_ROUND = 8
 
 
 def gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text."""
     for _, words, ends in text_words(texts):
-        lengths = np.diff(ends)
-        grams = words
-        for j in range(1, n):
-            grams = mix(grams[: len(words) - j] * np.uint64(0x9E3779B97F4A7C15) + words[j:])
-        for i, length in enumerate(lengths.tolist()):
-            start = ends[i]
-            if length >= n:
-                yield np.unique(grams[start : start + length - n + 1])
-            elif length:
-                whole = words[start : start + 1]
-                for j in range(1, length):
-                    whole = mix(whole * np.uint64(0x9E3779B97F4A7C15) + words[start + j])
-                yield whole
-            else:
-                yield words[:0]
+        yield from word_gram_sets(words, ends, n)
+
+
+def word_gram_sets(words: np.ndarray, ends: np.ndarray, n: int) -> Iterator[np.ndarray]:
+    """The same for texts given by their word hashes; text i has the words ``ends[i]`` to ``ends[i + 1]``."""
+    grams = words
+    for j in range(1, n):
+        grams = mix(grams[: len(words) - j] * np.uint64(0x9E3779B97F4A7C15) + words[j:])
+    for start, length in zip(ends[:-1].tolist(), np.diff(ends).tolist()):
+        if length >= n:
+            yield np.unique(grams[start : start + length - n + 1])
+        elif length:
+            whole = words[start : start + 1]
+            for j in range(1, length):
+                whole = mix(whole * np.uint64(0x9E3779B97F4A7C15) + words[start + j])
+            yield whole
+        else:
+            yield words[:0]
 
 
 def node_of(grams: np.ndarray) -> int:
@@ -80,76 +89,109 @@ def odd_buckets(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
-def document_nodes(df: DataFrame, doc_id: str, text: str, n: int) -> tuple[DataFrame, np.ndarray]:
-    """Each row's ``doc_id``, text hash, ``node`` and set ``size``; and the frequent n-grams, rarest first."""
+def document_nodes(df: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
+    """Each row's ``doc_id``, text hash, ``node`` and set ``size``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(gram_sets(batch.column(2), n))
-            nodes = [node_of(s) if len(s) else None for s in sets]
-            blank = pa.nulls(len(sets), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets]), blank, blank],
-                names=names,
-            )
-            _, first = np.unique(np.array([x or 0 for x in nodes]), return_index=True)
-            grams = np.concatenate([sets[i] for i in first])
-            least = max(3, int(FREQUENT_SHARE * len(first)))
-            # Count in coarse buckets first: few n-grams are in a bucket that is full enough.
-            bucket = (grams >> np.uint64(42)).astype(np.int64)
-            full = np.bincount(bucket, minlength=1 << 22) >= least
-            gram, times = np.unique(grams[full[bucket]], return_counts=True)
-            gram, times = gram[times >= least].view(np.int64), times[times >= least]
-            blank = pa.nulls(len(gram), pa.int64())
-            yield pa.RecordBatch.from_arrays([*[blank] * 4, pa.array(gram), pa.array(times.astype(np.int64))], names=names)
-
-    names = ["doc_id", "hash", "node", "size", "gram", "times"]
+            found = [(node_of(s) if len(s) else None, len(s)) for s in gram_sets(batch.column(2), n)]
+            nodes, sizes = (pa.array([f[i] for f in found], pa.int64()) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), nodes, sizes], names=["doc_id", "hash", "node", "size"])
+
     rows = df.select(F.col(doc_id).cast("long"), F.coalesce(F.xxhash64(text), F.lit(0)), text)
-    scan = cut_lineage(rows.mapInArrow(run, ", ".join(f"{c} long" for c in names)), "similarity-sets")
-    frequent = scan.where("gram is not null").groupBy("gram").agg(F.sum("times").alias("times"))
-    frequent = frequent.orderBy(F.desc("times"), "gram").limit(FREQUENT_GRAMS).toPandas()["gram"].to_numpy(np.int64)
-    return scan.where("gram is null").drop("gram", "times"), frequent[::-1].view(np.uint64)
+    return cut_lineage(rows.mapInArrow(run, "doc_id long, hash long, node long, size long"), "similarity-sets")
 
 
-def region_members(df: DataFrame, text: str, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """The regions that each node joins: ``region`` (a shared n-gram), ``node``, ``size``, and the n-gram's ``place``."""
-    order = np.argsort(frequent)
-    shared = df.sparkSession.sparkContext.broadcast((frequent[order], order))
+def _gram_blocks(df: DataFrame, text: str, n: int) -> DataFrame:
+    """Blocks of the distinct sets' words, and of the fingerprints of their n-grams with counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rank = shared.value
         seen: set[int] = set()
         for batch in batches:
-            regions, nodes, sizes = [], [], []
-            for grams in gram_sets(batch.column(0), n):
-                node = node_of(grams) if len(grams) else None
-                if node is None or node in seen:
+            for _, words, ends in text_words(batch.column(0)):
+                nodes, parts, sets = [], [], []
+                for i, grams in enumerate(word_gram_sets(words, ends, n)):
+                    node = node_of(grams) if len(grams) else None
+                    if node is not None and node not in seen:
+                        seen.add(node)
+                        nodes.append(node)
+                        parts.append(words[ends[i] : ends[i + 1]])
+                        sets.append(grams)
+                if not nodes:
                     continue
-                seen.add(node)
-                # A partner shares at least this share of the set, so one of these at least.
-                first = len(grams) - -(-percent * len(grams) // 100) + 1
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                    common = known[at] == grams
-                    by_rank = np.flatnonzero(common)[np.argsort(rank[at[common]])]
-                    grams = np.concatenate([grams[~common], grams[by_rank]])
-                regions.append(grams[:first])
-                nodes.append(node)
-                sizes.append(len(grams))
-            if nodes:
-                counts = [len(r) for r in regions]
+                names, tokens = np.unique(np.concatenate(parts), return_inverse=True)
+                prints, counts = np.unique(np.concatenate(sets) >> FINGERPRINT_SHIFT, return_counts=True)
+                packed = [pack(np.cumsum([len(p) for p in parts]), True), pack(tokens), pack(names, True), pack(prints, True), pack(counts)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(regions).view(np.int64)),
-                        pa.array(np.repeat(nodes, counts)),
-                        pa.array(np.repeat(sizes, counts)),
-                        pa.array(np.concatenate([np.arange(c) for c in counts])),
-                    ],
-                    names=["region", "node", "size", "place"],
+                    [pa.array([nodes], pa.list_(pa.int64())), *[pa.array([p], pa.binary()) for p in packed], pa.array([len(prints)])],
+                    names=["nodes", "ends", "tokens", "words", "prints", "counts", "n_prints"],
                 )
 
+    schema = "nodes array<long>, ends binary, tokens binary, words binary, prints binary, counts binary, n_prints long"
+    return df.select(text).mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+def _gram_counts(blocks: DataFrame, partitions: int) -> DataFrame:
+    """For each block, in how many sets of all blocks the n-grams behind its fingerprints are: ``block``, ``part``, ``held``."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, prints, counts in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                prints, counts = unpack(prints, True), unpack(counts)
+                # Ranges of the fingerprint, so that the answers follow each other in a block's order.
+                part = ((prints >> np.uint64(8)) * np.uint64(partitions)) >> np.uint64(32)
+                found, starts = np.unique(part, return_index=True)
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([block] * len(found), pa.int64()),
+                    "part": pa.array(found.astype(np.int64)),
+                    "prints": pa.array([pack(x, True) for x in np.split(prints, starts[1:])], pa.binary()),
+                    "counts": pa.array([pack(x) for x in np.split(counts, starts[1:])], pa.binary()),
+                })
+
+    def add_up(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        asked = [unpack(x, True) for x in rows.column("prints").to_pylist()]
+        _, which = np.unique(np.concatenate(asked), return_inverse=True)
+        held = np.bincount(which, np.concatenate([unpack(x) for x in rows.column("counts").to_pylist()])).astype(np.int64)
+        answers = np.split(held[which], np.cumsum([len(a) for a in asked])[:-1])
+        return pa.table({"block": rows.column("block"), "part": rows.column("part"), "held": pa.array([pack(a) for a in answers], pa.binary())})
+
+    asked = blocks.select("block", "prints", "counts").mapInArrow(ask, "block long, part long, prints binary, counts binary")
+    return asked.groupBy("part").applyInArrow(add_up, "block long, part long, held binary")
+
+
+def region_members(df: DataFrame, text: str, n: int, percent: int) -> DataFrame:
+    """The regions that each node joins: ``region`` (a shared n-gram), ``node``, ``size``, and the n-gram's ``place``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                words = unpack(row["words"], True)[signed(row["tokens"])]
+                ends = np.concatenate([[0], signed(row["ends"], True)])
+                sets = list(word_gram_sets(words, ends, n))
+                held = np.concatenate([signed(part["held"]) for part in row["answers"]])
+                prints = np.unique(np.concatenate(sets) >> FINGERPRINT_SHIFT)
+                regions, places = [], []
+                for grams in sets:
+                    times = held[np.searchsorted(prints, grams >> FINGERPRINT_SHIFT)]
+                    # A partner shares at least this share of the set, so one of these at least.
+                    first = len(grams) - -(-percent * len(grams) // 100) + 1
+                    order = np.lexsort((grams, times))[:first]
+                    shared = np.flatnonzero(times[order] > 1)
+                    regions.append(grams[order[shared]])
+                    places.append(shared)
+                counts = [len(r) for r in regions]
+                columns = [np.concatenate(regions).view(np.int64), np.repeat(row["nodes"], counts), np.repeat([len(g) for g in sets], counts)]
+                columns.append(np.concatenate(places))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["region", "node", "size", "place"])
+
+    blocks = cut_lineage(_gram_blocks(df, text, n), "similarity-blocks")
+    partitions = 1 + (blocks.agg(F.sum("n_prints")).first()[0] or 0) // PARTITION_GRAMS
+    counts = cut_lineage(_gram_counts(blocks, partitions), "similarity-counts")
+    answers = counts.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "held"))).alias("answers"))
+    whole = blocks.select("block", "nodes", "ends", "tokens", "words").join(answers, "block")
     # Copies of a text may lie in several tasks.
-    return df.select(text).mapInArrow(run, "region long, node long, size long, place long").distinct()
+    return whole.mapInArrow(run, "region long, node long, size long, place long").distinct()
 
 
 def _different_buckets(a: Column, b: Column) -> Column:
@@ -236,10 +278,10 @@ def _with_partners(members: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_classes(
-    df: DataFrame, docs: DataFrame, frequent: np.ndarray, doc_id: str, text: str, n: int, percent: int
+    df: DataFrame, docs: DataFrame, doc_id: str, text: str, n: int, percent: int
 ) -> DataFrame:
     """The class of every node that links with another: ``node``, ``label``."""
-    members = region_members(df, text, n, percent, frequent)
+    members = region_members(df, text, n, percent)
     # A document with few n-grams before the shared one has little of its own and is close to many
     # others: such documents are the pivots.
     pivot = F.min(F.struct("place", "node", "size"))
@@ -333,8 +375,9 @@ def join_similar(
     inside a component are not listed: many of its pairs are never compared, so the number of links
     of a document is not known.
     """
-    docs, frequent = document_nodes(df, doc_id, text, n)
-    labels = similar_classes(df, docs, frequent, doc_id, text, n, percent)
+    with settings(df.sparkSession, JOIN_SETTINGS):
+        docs = document_nodes(df, doc_id, text, n)
+        labels = similar_classes(df, docs, doc_id, text, n, percent)
     labelled = docs.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     classes = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(classes, "label", "left").select(
