@@ -16,41 +16,61 @@ from threadmill.llm import byte_bpe, lines, mixing, queries, similarity, toxicit
 from threadmill.session import cut_lineage
 
 
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key for each row, and its name; written, so that the keys stay the same.
+
+    Ids may repeat or be null.
+    """
+    name = "_row"
+    while name in (c.lower() for c in docs.columns):
+        name = "_" + name
+    return cut_lineage(docs.withColumn(name, F.monotonically_increasing_id()), "rows"), name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model learned from ``labels`` takes for toxic."""
+    """Drop the documents that the model learned from ``labels`` takes for toxic.
+
+    Documents without a text are scored like empty ones.
+    """
     scored = toxicity.score(docs, queries.toxicity_model(spark, sf_dir), name="_toxicity")
     return scored.where(F.col("_toxicity") < queries.TOXIC_FROM).drop("_toxicity")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later copies of repeated runs of lines; documents that lose all their text go."""
+    """Remove later copies of repeated runs of lines; documents that lose all their text go.
+
+    Texts that are null or empty from the start stay.
+    """
     kept = lines.remove_repeated_lines(docs, removed="_removed")
     kept = kept.where((F.col("_removed") == 0) | (F.trim("text") != "")).drop("_removed")
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, the one with the smallest id (a null id last)."""
-    # Ids may repeat or be null: rows get a key of their own, written so that it stays the same.
-    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    found = similarity.join_similar(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("_row"))
-    first = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near copies, the one with the smallest id (a null id last).
+
+    Rows without words stay; an empty table stays empty.
+    """
+    rows, key = with_row_key(docs)
+    found = similarity.join_similar(rows, doc_id=key).select(F.col("doc_id").alias(key), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(key))
+    first = rows.select(key, "doc_id").join(found, key).groupBy("component_id").agg(F.min_by(key, order).alias(key))
+    return rows.join(first, key, "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents by the sources' weights, some more than once: a row for each time."""
-    sizes = mixing.mix_sources(docs).groupBy("doc_id").agg(
-        F.max(F.coalesce(F.try_divide("taken", "size"), F.lit(0))).cast("int").alias("_times")
-    )
-    sizes = sizes.where("_times > 0").withColumnRenamed("doc_id", "_id")
-    taken = docs.join(sizes, docs["doc_id"].eqNullSafe(sizes["_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    """Take documents by the sources' weights, some more than once: a row for each time.
+
+    A missing source is a source of its own; rows without words go.
+    """
+    rows, key = with_row_key(docs)
+    taken = mixing.mix_sources(rows, doc_id=key).where("taken > 0")
+    times = taken.select(F.col("doc_id").alias(key), F.sequence(F.lit(1), F.expr("int(taken / size)")).alias(f"{key}_times"))
+    return rows.join(times, key).select(*docs.columns, F.explode(f"{key}_times").alias(f"{key}_time")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text to byte-level token ids."""
+    """Encode every text to byte-level token ids; a null text has none."""
     tokens = byte_bpe.read_ranks(queries.read_tokenizer("byte_bpe_50k.tiktoken").split("\n"))
     return byte_bpe.encode(docs, tokens).drop("text")
 
