@@ -341,27 +341,30 @@ def similar_classes(
         done = done.where(outside).select("region", "node")
         rest = rest.join(done.union(used).distinct(), ["region", "node"], "left_anti")
         rest = cut_lineage(_with_partners(rest, percent), "similarity-regions")
-        # Without its earlier pivots, a region may hold one class only.
-        rest = rest.join(labels, "node", "left")
-        counts = rest.groupBy("region").agg(F.count("*").alias("count"), F.min(label).alias("low"), F.max(label).alias("high"))
-        rest = cut_lineage(rest.join(counts.where("low <> high").drop("low", "high"), "region"), "similarity-regions")
+        rest = rest.join(labels, "node", "left").withColumn("class", F.coalesce("label", "node"))
+        # Links inside a region's largest class are not needed: only its other members are pivots.
+        sizes = rest.groupBy("region", "class").count().groupBy("region")
+        sizes = sizes.agg(F.sum("count").alias("members"), F.max(F.struct("count", "class")).alias("most"))
+        largest = sizes.select("region", F.col("most.class").alias("largest"), (F.col("members") - F.col("most.count")).alias("others"))
+        rest = cut_lineage(rest.join(largest.where("others > 0"), "region"), "similarity-regions")
         if rest.isEmpty():
             return labels
         # Members without a link come first: once they are compared, the others are often one class.
         order = [F.col("label").isNotNull(), F.col("place"), F.col("node")]
-        chosen = top_n_within(rest, ["region"], order, pivots).select(
+        chosen = top_n_within(rest.where("class <> largest"), ["region"], order, pivots).select(
             "region",
             F.col("node").alias("pivot"),
-            F.col("label").alias("pivot_label"),
+            F.col("class").alias("pivot_class"),
             F.col("size").alias("pivot_size"),
             F.col("place").alias("pivot_place"),
         )
         used = chosen.select("region", F.col("pivot").alias("node"))
         tried = rest.join(chosen, "region").where(F.col("node") != F.col("pivot")).where(possible)
-        tried = tried.withColumn("linked", F.coalesce(F.col("label") == F.col("pivot_label"), F.lit(False)))
-        tried = cut_lineage(tried.drop("count", "label", "pivot_label"), "similarity-regions")
-        # With one member at most besides the pivots, this round compares all pairs.
-        rest = rest.where(F.col("count") > pivots + 1).drop("count", "label")
+        # With all of them as pivots, this round compares every pair of unlike class.
+        last = F.col("others") <= pivots
+        tried = tried.withColumn("linked", F.col("class") == F.col("pivot_class")).where(~(last & F.col("linked")))
+        tried = cut_lineage(tried.drop("label", "class", "pivot_class", "largest", "others"), "similarity-regions")
+        rest = rest.where(~last).drop("label", "class", "largest", "others")
         pivots *= PIVOTS_PER_ROUND
 
 
