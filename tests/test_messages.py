@@ -188,3 +188,16 @@ def test_text_behind_the_object_is_refused_and_a_repeated_key_counts_last(spark)
     assert [r[0] for r in got] == [None, None, None, "b"]
     lists = spark.createDataFrame([('[{"body":"a"}] x',), ('[{"body":"a"}]',)], "t string")
     assert [r[0] is None for r in lists.select(mj.decode_comment_list(F.col("t"))).collect()] == [True, False]
+
+
+def test_text_that_closes_the_wrapped_list_itself_is_refused(spark):
+    from pyspark.sql import functions as F
+
+    from threadmill.functions import message_json as mj
+
+    # Made up for the test: objects and lists followed by text that imitates what the reader adds.
+    tails = ["", " ", ",null]x", ',{"_end":"x"}]y', ',["x"]]y', "]", "x"]
+    df = spark.createDataFrame([(i, '{"title":"t"}' + t, "[]" + t) for i, t in enumerate(tails)], "i int, message string, comments string")
+    read = mj.with_message(df, "message").withColumn("_list", mj.decode_comment_list(F.col("comments")))
+    found = read.orderBy("i").select(F.col("_v").isNotNull().alias("m"), F.col("_list").isNotNull().alias("c")).collect()
+    assert [tuple(r) for r in found] == [(True, True)] * 2 + [(False, False)] * 5

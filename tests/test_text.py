@@ -76,3 +76,13 @@ def test_starts_with_any(spark):
     assert everything == [True, True, True, None]
     none = [r[0] for r in df.select(tx.starts_with_any(F.col("t"), [])).collect()]
     assert none == [False, False, False, None]
+
+
+def test_days_of_times_off_the_calendar_are_null(spark):
+    from pyspark.sql import functions as F
+
+    from threadmill.functions.time import utc_day, utc_month, utc_week_start
+
+    df = spark.createDataFrame([(1.7e15,), (-1e15,), (86_400.5,), (None,)], "t double")
+    rows = df.select(utc_day(F.col("t")), utc_month(F.col("t")), utc_week_start(F.col("t"))).collect()
+    assert [[v and str(v) for v in r] for r in rows] == [[None] * 3, [None] * 3, ["1970-01-02", "1970-01-01", "1969-12-29"], [None] * 3]
