@@ -4,8 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import oracle
-from threadmill.operators import sentiment
+from threadmill.operators import layers, sentiment
 from threadmill.sources.landed import ForumTables
+from threadmill.sources.sinks import read_table
+from threadmill.sources.topic import read_topic_stream
+from threadmill.streaming.runner import run_to_end, start
+from threadmill.streaming.sentiment import SentimentSink, stored_model
 
 
 def test_scores_beat_the_majority_on_texts_kept_from_training(spark):
@@ -38,3 +42,31 @@ def test_every_text_has_one_score_and_counts_in_its_week(spark):
     assert set(weeks) == {(7, "1969-12-29"), (7, "1970-01-05"), (8, "1970-01-05")}
     third = weeks[8, "1970-01-05"]
     assert (third.n_posts, third.n_comments) == (1, 1) and third.mean_score == pytest.approx((by[3, None] + by[3, 12]) / 2)
+
+
+def test_arriving_messages_are_scored_once_with_one_model(spark, scratch):
+    root = oracle.data_root("odd")
+    t = ForumTables(spark, root)
+    prefixes = layers.welcome_prefixes(t.communities)
+    t.topic_messages.where("partition <> 1").coalesce(1).write.parquet(f"{scratch}/in")
+    for _ in range(2):  # a run, and another that goes on with records delivered again
+        model = stored_model(spark, f"{scratch}/model", lambda: sentiment.forum_model(t.posts, t.post_comments, t.sentiment_labels))
+        sink = SentimentSink(f"{scratch}/tables", model, prefixes)
+        stream = read_topic_stream(spark, "parquet", path=f"{scratch}/in", max_files_per_trigger=1)
+        run_to_end(start(stream, f"{scratch}/checkpoint", sink))
+        t.topic_messages.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    got = {r.id: r for r in read_table(spark, sink.path).collect()}
+    rows = layers.silver_layer(layers.bronze_layer(t.topic_messages), prefixes).collect()
+    assert len(rows) == len(got) == read_table(spark, sink.path).count()
+    own = {r.id: f"{r.title or ''}\n{r.post_body or ''}" for r in rows}
+    texts = sorted({*own.values(), *(c.body for r in rows for c in r.comments or [])})
+    scores = {r.text: r.score for r in sentiment.with_sentiment(spark.createDataFrame([(x,) for x in texts], "text string"), model).collect()}
+    empty = 0
+    for r in rows:
+        mine, found = [scores[c.body] for c in r.comments or []], got[r.id]
+        holds_post = any(v is not None for k, v in r.asDict().items() if k != "id")
+        empty += not holds_post
+        assert found.category == r.category and found.n_comments == len(mine)
+        assert found.post_score == (pytest.approx(scores[own[r.id]]) if holds_post else None)
+        assert found.comments_score == (pytest.approx(sum(mine) / len(mine)) if mine else None)
+    assert empty and any(r.n_comments for r in got.values())

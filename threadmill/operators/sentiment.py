@@ -83,8 +83,38 @@ def with_sentiment(texts: DataFrame, model: PipelineModel) -> DataFrame:
 
 def forum_sentiment(posts: DataFrame, post_comments: DataFrame, labels: DataFrame) -> DataFrame:
     """Scores of all posts and comments: ``post_id, comment_id, created_utc, score``."""
-    texts = forum_texts(posts, post_comments)
-    return with_sentiment(texts, train_sentiment(judged_texts(texts, labels))).drop("text")
+    return with_sentiment(forum_texts(posts, post_comments), forum_model(posts, post_comments, labels)).drop("text")
+
+
+def forum_model(posts: DataFrame, post_comments: DataFrame, labels: DataFrame) -> PipelineModel:
+    """The model learned from all judged posts and comments."""
+    return train_sentiment(judged_texts(forum_texts(posts, post_comments), labels))
+
+
+def message_sentiment(silver: DataFrame, model: PipelineModel) -> DataFrame:
+    """Scores of silver rows: ``id, category, post_score, n_comments, comments_score``.
+
+    ``comments_score`` is the mean over the row's comments, null when it has none.  A row without
+    any content comes from a message that holds no post: it stays, with null scores.
+    """
+    fields = [name for name in silver.columns if name not in ("id", "batch_id")]
+    holds_post = F.coalesce(*[F.when(F.col(name).isNotNull(), True) for name in fields], F.lit(False))
+    text_of = lambda is_post, text: F.struct(is_post.alias("is_post"), text.alias("text"))
+    own = F.array(text_of(F.lit(True), post_text(F.col("title"), F.col("post_body"))))
+    comments = F.transform("comments", lambda c: text_of(F.lit(False), F.coalesce(c["body"], F.lit(""))))
+    texts = silver.select(
+        "id", "category", holds_post.alias("holds_post"), F.inline(F.concat(own, F.coalesce(comments, F.array_remove(own, own[0]))))
+    )
+    post, comment = F.col("is_post") & F.col("holds_post"), ~F.col("is_post")
+    return (
+        with_sentiment(texts, model)
+        .groupBy("id", "category")
+        .agg(
+            F.max(F.when(post, F.col("score"))).alias("post_score"),
+            F.count(F.when(comment, F.col("score"))).alias("n_comments"),
+            F.avg(F.when(comment, F.col("score"))).alias("comments_score"),
+        )
+    )
 
 
 def community_sentiment_weekly(posts: DataFrame, scores: DataFrame) -> DataFrame:

@@ -484,3 +484,16 @@ def community_sentiment_weekly(spark: SparkSession, root: str) -> DataFrame:
 def author_influence(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return influence.author_influence(*influence.author_replies(t.posts, t.post_comments))
+
+
+def topic_sentiment_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """What does each community write about from month to month, and how positively?
+
+    The topics are learned from the archive's own posts; the sentiment model is that of the forum.
+    """
+    t, k = _t(spark, root), 10
+    docs = topics.archive_documents(t.archive_posts)
+    mixed = topics.fit_topic_model(docs, k=k).mixtures(docs)
+    texts = mixed.withColumn("text", sentiment.post_text(F.col("title"), F.col("selftext")))
+    scored = sentiment.with_sentiment(texts, sentiment.forum_model(t.posts, t.post_comments, t.sentiment_labels))
+    return topics.topic_sentiment_monthly(scored, k)

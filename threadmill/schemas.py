@@ -192,6 +192,16 @@ SENTIMENT_LABELS = T.StructType(
     ]
 )
 
+ARCHIVE_POSTS = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("community_id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("selftext", T.StringType()),
+        T.StructField("created_utc", T.DoubleType()),
+    ]
+)
+
 LANDED = {
     "communities": COMMUNITIES,
     "posts": POSTS,
@@ -200,4 +210,5 @@ LANDED = {
     "topic_messages": TOPIC_ENVELOPE,
     "raw_records": RAW_RECORDS,
     "sentiment_labels": SENTIMENT_LABELS,
+    "archive_posts": ARCHIVE_POSTS,
 }

@@ -59,3 +59,7 @@ class ForumTables:
     @property
     def sentiment_labels(self) -> DataFrame:
         return self._read("sentiment_labels")
+
+    @property
+    def archive_posts(self) -> DataFrame:
+        return self._read("archive_posts")
