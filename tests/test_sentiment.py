@@ -69,4 +69,5 @@ def test_arriving_messages_are_scored_once_with_one_model(spark, scratch):
         assert found.category == r.category and found.n_comments == len(mine)
         assert found.post_score == (pytest.approx(scores[own[r.id]]) if holds_post else None)
         assert found.comments_score == (pytest.approx(sum(mine) / len(mine)) if mine else None)
+    assert not model.stages[-1].hasSummary
     assert empty and any(r.n_comments for r in got.values())

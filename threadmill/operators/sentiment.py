@@ -20,6 +20,7 @@ from threadmill.functions import text as tx
 from threadmill.functions.time import utc_week_start
 from threadmill.operators.posts import latest_posts
 from threadmill.operators.threads import distinct_comments
+from threadmill.session import scratch_dir
 
 # Words share this many weights; a model takes 2 MB in every executor.
 WEIGHTS = 1 << 18
@@ -62,14 +63,21 @@ def judged_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_sentiment(judged: DataFrame) -> PipelineModel:
-    """Learn word weights from rows of ``text`` and ``positive``."""
+    """Learn word weights from rows of ``text`` and ``positive``.
+
+    The model is stored and read back: a freshly fitted one refers to the session that trained it
+    and would take that along into every task.
+    """
     rows = with_words(judged).select("words", F.col("positive").cast("double").alias("label"))
-    return Pipeline(
+    fitted = Pipeline(
         stages=[
             HashingTF(numFeatures=WEIGHTS, binary=True, inputCol="words", outputCol="features"),
             LogisticRegression(regParam=REGULARIZATION, standardization=False, maxIter=100),
         ]
     ).fit(rows)
+    path = scratch_dir(judged.sparkSession, "sentiment-model")
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def with_sentiment(texts: DataFrame, model: PipelineModel) -> DataFrame:
