@@ -231,3 +231,17 @@ def test_late_records_in_batch_with_many_chunks_and_prior_state(spark):
     assert {(r["partition"], r["offset"]) for r in late.collect()} == expected
     got_state = {r["partition"]: r["last_offset"] for r in new_state.collect()}
     assert got_state == {0: 199, 1: 199, 2: 199}
+
+
+def test_streams_read_tables_stored_as_folders_of_part_files(spark, scratch):
+    root = oracle.data_root("odd")
+    t = ForumTables(spark, root)
+    for name in ("communities", "posts", "post_comments", "poll_snapshots", "topic_messages"):
+        getattr(t, name).repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (
+        stream_jobs.read_message_stream,
+        stream_jobs.stream_comment_counts_windowed,
+        stream_jobs.stream_listing_snapshots,
+    ):
+        expected = job(spark, root)
+        assert rows(job(spark, scratch), expected.columns) == rows(expected, expected.columns)
