@@ -3,13 +3,15 @@
 import gzip
 import io
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from threadmill.llm import byte_bpe, token_files, warc
+from threadmill.llm import byte_bpe, encoding, token_files, warc
 from threadmill.llm.files import open_input
 from threadmill.llm.queries import read_tokenizer
 
@@ -102,3 +104,17 @@ def test_empty_tables_give_no_rows(docs, spark, scratch):
     assert token_files.read_token_files(manifest).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages, scratch)).count() == 0
+
+
+def test_encoding_large_batches_needs_little_memory():
+    text = " ".join(f"w{i % 5000}" for i in range(200_000))
+    texts = pa.array([text] * 20)
+    encoder = encoding.PieceEncoder(lambda pieces: [[len(p), 7] for p in pieces])
+    tracemalloc.start()
+    try:
+        n_ids = sum(len(ids) for _, ids, _ in encoder(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_ids == 20 * 200_000 * 2
+    assert peak < 64 << 20
