@@ -144,6 +144,25 @@ def test_neighbour_search_finds_nine_in_ten(spark):
     assert len(lists) == 90 and hits / 900 >= 0.9
 
 
+def test_neighbour_search_among_long_vectors_and_copies(spark):
+    g = np.random.default_rng(7)
+    centres = g.normal(size=(12, 64)) / 8
+    vectors = (centres[g.integers(0, 12, 2400)] + g.normal(size=(2400, 64)) * 0.05) * g.lognormal(0, 0.5, size=(2400, 1))
+    vectors[g.permutation(2400)[:100]] = vectors[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<double>")
+    found = neighbours.search(df, neighbours.neighbour_graph(df), df.where("node % 20 = 0"), 20).collect()
+    lists = {}
+    for x in found:
+        lists.setdefault(x.node, set()).add(x.near)
+    hits = []
+    for q, near in lists.items():
+        scores = np.round(vectors @ vectors[q], 9)
+        scores[q] = -np.inf
+        hits.append(len(near & set(np.argsort(-scores, kind="stable")[:20].tolist())) / 20)
+    # The lists of a small table are complete, so nothing may be missed.
+    assert len(found) == 120 * 20 and min(hits) == 1
+
+
 def test_a_task_compares_a_bounded_slice_of_vectors(spark, monkeypatch):
     compare = neighbours._compare
 
