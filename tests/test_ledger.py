@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests import oracle
 from threadmill.operators import layers
+from threadmill.plans import extract
 from threadmill.schemas import POLL_SNAPSHOTS
 from threadmill.sources.landed import ForumTables
 from threadmill.sources.sinks import read_table
 from threadmill.sources.topic import read_folder_stream, read_topic_stream
-from threadmill.streaming import ledger
+from threadmill.streaming import ledger, snapshots
 from threadmill.streaming.layers import LAYERS, LayerSink, start_layer_stream
 from threadmill.streaming.runner import run_to_end, start
 from threadmill.streaming.snapshots import SnapshotPublisher
@@ -87,3 +88,20 @@ def test_snapshots_follow_the_tables_and_publish_a_poll_once(spark, scratch):
     records = read_table(spark, f"{scratch}/topic")
     published = read_table(spark, f"{scratch}/published")
     assert records.count() == published.count() == records.select("partition", "offset").distinct().count()
+
+
+def test_a_post_that_stays_listed_has_its_message_built_once(spark, scratch, monkeypatch):
+    t = ForumTables(spark, oracle.data_root("sf0.001"))
+    post = t.poll_snapshots.where("rank <= 5").join(t.posts.select("post_id"), "post_id", "left_semi").limit(1)
+    polls = post.drop("poll_id").crossJoin(spark.range(40).toDF("poll_id")).select(*POLL_SNAPSHOTS.names)
+    built = []
+
+    def build_messages(listed, *tables):
+        built.append(listed.count())
+        return extract.build_messages(listed, *tables)
+
+    monkeypatch.setattr(snapshots, "build_messages", build_messages)
+    SnapshotPublisher(t, f"{scratch}/published", f"{scratch}/rejects", f"{scratch}/waiting")(polls, 0)
+    assert built == [1]
+    done = [read_table(spark, f"{scratch}/{name}", schema=PUBLISHED) for name in ("published", "rejects")]
+    assert sorted(r.poll_id for table in done for r in table.collect()) == list(range(40))
