@@ -118,3 +118,8 @@ def test_encoding_large_batches_needs_little_memory():
         tracemalloc.stop()
     assert n_ids == 20 * 200_000 * 2
     assert peak < 64 << 20
+
+
+def test_a_worker_reads_a_tokenizer_once():
+    source = read_tokenizer("word_bpe_49k.json")
+    assert token_files.load_tokenizer(source) is token_files.load_tokenizer(source[:1] + source[1:])
