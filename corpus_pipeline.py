@@ -64,9 +64,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A missing source is a source of its own; rows without words go.
     """
     rows, key = with_row_key(docs)
-    taken = mixing.mix_sources(rows, doc_id=key).where("taken > 0")
-    times = taken.select(F.col("doc_id").alias(key), F.sequence(F.lit(1), F.expr("int(taken / size)")).alias(f"{key}_times"))
-    return rows.join(times, key).select(*docs.columns, F.explode(f"{key}_times").alias(f"{key}_time")).select(*docs.columns)
+    taken = mixing.with_times_taken(rows, f"{key}_times", doc_id=key).where(F.col(f"{key}_times") > 0)
+    times = F.explode(F.sequence(F.lit(1), F.col(f"{key}_times"))).alias(f"{key}_time")
+    return taken.select(*docs.columns, times).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

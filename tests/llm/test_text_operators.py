@@ -259,3 +259,14 @@ def test_mix_nears_its_targets(spark):
         assert abs(sum(x.taken for x in mixed if x.source == source) - target) < 100
     assert sorted(mixing.mix_sources(df).collect(), key=str) == sorted(mixed, key=str)
     assert mixing.mix_sources(df.where("false")).count() == 0
+
+
+def test_pipeline_mix_takes_what_the_operator_takes_without_moving_texts(spark):
+    words = lambda i: "w " * (i * 7919 % 90)
+    rows = [(i, [None, "a", "b", "c"][i % 7 % 4], words(i)) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    want = {r.doc_id: r.taken // r.size for r in mixing.mix_sources(df).where("size > 0").collect()}
+    got = {r.doc_id: r.times for r in mixing.with_times_taken(df, "times").where("text <> ''").collect()}
+    assert got == want and len(set(want.values())) > 1
+    plan = corpus_pipeline.mix(spark, df, "")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
