@@ -123,3 +123,26 @@ def test_encoding_large_batches_needs_little_memory():
 def test_a_worker_reads_a_tokenizer_once():
     source = read_tokenizer("word_bpe_49k.json")
     assert token_files.load_tokenizer(source) is token_files.load_tokenizer(source[:1] + source[1:])
+
+
+def test_pieces_encoded_together_keep_their_own_ids():
+    hub = token_files.load_tokenizer(read_tokenizer("word_bpe_49k.json"))
+    pieces = [f"word{i}," for i in range(450)] + ["", "a\nb", "it's", "\u0301x", "<|endoftext|>", "made\x01up"]
+    each = [hub.encode(p, add_special_tokens=False).ids for p in pieces]
+    calls = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return hub.encode_batch_fast(texts, **options)
+
+    assert token_files.encode_pieces(Counting(), pieces[:450]) == each[:450]
+    assert len(calls) < 10
+    assert token_files.encode_pieces(hub, pieces) == each
+
+
+def test_encoder_forgets_long_pieces_by_their_length():
+    encoder = encoding.PieceEncoder(lambda pieces: [[len(p)] for p in pieces], remember=10)
+    for i in range(5):
+        list(encoder(pa.array([f"{i}" * 1_000])))
+        assert len(encoder.known) == 1
