@@ -146,3 +146,10 @@ def test_encoder_forgets_long_pieces_by_their_length():
     for i in range(5):
         list(encoder(pa.array([f"{i}" * 1_000])))
         assert len(encoder.known) == 1
+
+
+def test_byte_encoder_keeps_the_ids_of_few_pieces():
+    encoder = byte_bpe.make_encoder([bytes([i]) for i in range(256)])
+    for start in range(0, 300_000, 50_000):
+        list(encoder(pa.array([" ".join(map(str, range(start, start + 50_000)))])))
+    assert len(encoder.known) <= 150_001
